@@ -68,13 +68,20 @@ def bands(value: Column, limits: Sequence[tuple[float, str]], otherwise: str, *,
     return expr.otherwise(otherwise)
 
 
+# An integral value written as a plain decimal number: digits with an optional all-zero fraction.
+WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?$"
+
+
 def plain_number(c: str | Column, to_type: str) -> Column:
     """Parse text as ``to_type`` when, trimmed, it is a plain decimal number.
 
     Anything else, including empty text, ``N/A``, thousands separators and
-    values that do not fit the type, becomes null.
+    values that do not fit the type, becomes null.  Integer types accept
+    ``12`` and ``12.0`` but not ``12.5``.
     """
     text = F.trim(col(c))
+    if to_type in ("int", "bigint", "smallint", "tinyint"):
+        return F.when(text.rlike(WHOLE_NUMBER), F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast(to_type))
     return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(to_type))
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import marts, metrics, quality, risk, training
+from orderlens.operators import analytics, catalog, marts, metrics, quality, risk, training
 from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines
 from orderlens.plans.context import order_data
+from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
 
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
@@ -229,4 +230,115 @@ def best_threshold_by_f1(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.best_threshold_by_f1(metrics.threshold_sweep(order_data(spark, folder).stand_in))
 
 
+# Product catalogs -------------------------------------------------------------
+
+def scan_listing_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return read_listing_catalog(spark, folder)
+
+
+def scan_crawl_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return read_crawl_catalog(spark, folder)
+
+
+def listing_discount_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.listing_discount_by_category(read_listing_catalog(spark, folder))
+
+
+def listing_top_reviewed_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.listing_top_reviewed_per_category(read_listing_catalog(spark, folder))
+
+
+def crawl_category_roots(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.crawl_category_roots(read_crawl_catalog(spark, folder))
+
+
+def crawl_latest_per_pid(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.crawl_latest_per_pid(read_crawl_catalog(spark, folder))
+
+
+def crawl_brand_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.crawl_brand_summary(read_crawl_catalog(spark, folder))
+
+
+def crawl_spec_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.crawl_spec_keys(read_crawl_catalog(spark, folder))
+
+
+# Further analyses ---------------------------------------------------------------
+
+def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    data = order_data(spark, folder)
+    return analytics.seller_scorecard(data.fact, data.market.sellers)
+
+
+def state_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.state_delivery_performance(order_data(spark, folder).fact)
+
+
+def monthly_delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_delay_rate(order_data(spark, folder).fact)
+
+
+def category_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_month_rollup(order_data(spark, folder).fact)
+
+
+def distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return analytics.distinct_customers_by_month(m.orders, m.customers)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return analytics.approx_distinct_customers_by_month(m.orders, m.customers)
+
+
+def price_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_quantiles_by_category(order_data(spark, folder).fact)
+
+
+def median_delivery_days_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.median_delivery_days_by_city(order_data(spark, folder).fact)
+
+
+def repeat_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return analytics.repeat_buyers(m.orders, m.customers)
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return analytics.payment_reconciliation(m.orders, m.items, m.payments)
+
+
+def review_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.review_response_times(order_data(spark, folder).market.reviews)
+
+
+def seller_delay_rate_asof(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_delay_rate_asof(order_data(spark, folder).fact)
+
+
+def weekly_on_time_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_on_time_rolling(order_data(spark, folder).fact)
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    data = order_data(spark, folder)
+    return analytics.customer_lifetime_value(data.fact, data.market.customers)
+
+
+def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.order_status_funnel(order_data(spark, folder).market.orders)
+
+
+def review_word_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.review_word_counts(order_data(spark, folder).market.reviews)
+
+
+def delivery_time_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
+    data = order_data(spark, folder)
+    return analytics.delivery_time_estimate_error(data.fact, data.market.sellers)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

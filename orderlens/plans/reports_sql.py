@@ -362,3 +362,182 @@ WHERE p.product_category_name IS NOT NULL
   AND p.product_category_name NOT IN (SELECT product_category_name FROM shop_category_translation)
 GROUP BY p.product_category_name
 """
+
+_DELIVERY_DAYS = ("date_diff('day', CAST(order_purchase_timestamp AS DATE), "
+                  "CAST(order_delivered_customer_date AS DATE))")
+_YEAR_MONTH = ("CAST(year(order_purchase_timestamp) AS INTEGER) AS year, "
+               "CAST(month(order_purchase_timestamp) AS INTEGER) AS month")
+
+SELLER_SCORECARD_SQL = f"""
+SELECT fact.seller_id, s.seller_city, s.seller_state, count(*) AS lines, count(DISTINCT fact.order_id) AS orders,
+       CAST(sum({_REVENUE}) AS DOUBLE) AS revenue, avg({_DELIVERY_DAYS}) AS avg_delivery_days,
+       avg(is_delayed) AS delay_rate, avg(review_score) AS avg_rating
+FROM {_FACT} LEFT JOIN shop_sellers s ON fact.seller_id = s.seller_id
+GROUP BY fact.seller_id, s.seller_city, s.seller_state
+"""
+
+STATE_DELIVERY_PERFORMANCE_SQL = f"""
+SELECT customer_state, count(*) AS lines, count(order_delivered_customer_date) AS delivered_lines,
+       avg({_DELIVERY_DAYS}) AS avg_delivery_days,
+       avg(CASE WHEN order_delivered_customer_date IS NOT NULL THEN is_delayed END) AS late_share
+FROM {_FACT} GROUP BY customer_state
+"""
+
+MONTHLY_DELAY_RATE_SQL = f"""
+SELECT {_YEAR_MONTH}, count(*) AS lines, count(*) FILTER (WHERE is_delayed = 1) AS delayed_lines,
+       count(*) FILTER (WHERE is_delayed = 1) / count(*) AS delay_rate
+FROM {_FACT} GROUP BY 1, 2
+"""
+
+CATEGORY_MONTH_ROLLUP_SQL = f"""
+SELECT CASE grouping(product_category_name_english, ym) WHEN 0 THEN 'month' WHEN 1 THEN 'category'
+            ELSE 'total' END AS level,
+       product_category_name_english, ym, CAST(sum({_REVENUE}) AS DOUBLE) AS revenue, count(*) AS lines
+FROM (SELECT *, strftime(order_purchase_timestamp, '%Y-%m') AS ym FROM {_FACT}) f
+GROUP BY ROLLUP (product_category_name_english, ym)
+"""
+
+_ORDERS_ONCE = "(SELECT DISTINCT order_id, customer_id, order_purchase_timestamp FROM shop_orders)"
+
+DISTINCT_CUSTOMERS_BY_MONTH_SQL = f"""
+SELECT {_YEAR_MONTH}, count(DISTINCT o.order_id) AS orders, count(DISTINCT c.customer_unique_id) AS customers
+FROM {_ORDERS_ONCE} o LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
+MEDIAN_DELIVERY_DAYS_BY_CITY_SQL = f"""
+SELECT seller_city, count(*) AS delivered_lines,
+       CAST(quantile_disc({_DELIVERY_DAYS}, 0.5) AS INTEGER) AS median_days
+FROM {_FACT} WHERE order_delivered_customer_date IS NOT NULL GROUP BY seller_city
+"""
+
+REPEAT_BUYERS_SQL = f"""
+SELECT c.customer_unique_id, count(DISTINCT o.order_id) AS orders,
+       min(o.order_purchase_timestamp) AS first_purchase, max(o.order_purchase_timestamp) AS last_purchase
+FROM {_ORDERS_ONCE} o JOIN shop_customers c ON o.customer_id = c.customer_id
+GROUP BY c.customer_unique_id HAVING count(DISTINCT o.order_id) >= 2
+"""
+
+PAYMENT_RECONCILIATION_SQL = """
+WITH items AS (
+  SELECT order_id, sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) AND freight_value IS NOT NULL
+                            AND NOT isnan(freight_value)
+                            THEN CAST(price + freight_value AS DECIMAL(18,2)) END) AS items_total
+  FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM shop_order_items) i GROUP BY order_id),
+paid AS (
+  SELECT order_id, sum(CAST(payment_value AS DECIMAL(18,2))) AS paid_total
+  FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM shop_payments) p GROUP BY order_id)
+SELECT * FROM (
+  SELECT o.order_id, CAST(i.items_total AS DOUBLE) AS items_total, CAST(p.paid_total AS DOUBLE) AS paid_total,
+         CASE WHEN i.order_id IS NULL THEN 'no_items' WHEN p.order_id IS NULL THEN 'no_payment'
+              WHEN abs(p.paid_total - i.items_total) > 0.01 THEN 'mismatch' ELSE 'match' END AS status
+  FROM (SELECT DISTINCT order_id FROM shop_orders) o
+  LEFT JOIN items i ON o.order_id = i.order_id LEFT JOIN paid p ON o.order_id = p.order_id
+) r WHERE status <> 'match'
+"""
+
+REVIEW_RESPONSE_TIMES_SQL = """
+SELECT review_score, count(*) AS reviews, count(review_answer_timestamp) AS answered,
+       avg(date_diff('microsecond', review_creation_date, review_answer_timestamp) / 3.6e9) AS avg_answer_hours
+FROM shop_reviews GROUP BY review_score
+"""
+
+SELLER_DELAY_RATE_ASOF_SQL = f"""
+SELECT a.order_id, a.product_id, a.seller_id, count(b.order_id) AS prior_lines,
+       avg(b.is_delayed) AS prior_delay_rate
+FROM {_FACT.replace(') fact', ') a')}
+LEFT JOIN {_FACT.replace(') fact', ') b')}
+  ON a.seller_id = b.seller_id AND b.order_purchase_timestamp < a.order_purchase_timestamp
+GROUP BY a.order_id, a.product_id, a.seller_id
+"""
+
+WEEKLY_ON_TIME_ROLLING_SQL = f"""
+WITH w AS (
+  SELECT CAST(date_trunc('week', order_purchase_timestamp) AS DATE) AS week, count(*) AS lines,
+         count(*) FILTER (WHERE is_delayed = 0) AS on_time
+  FROM {_FACT} WHERE order_delivered_customer_date IS NOT NULL GROUP BY 1)
+SELECT a.week, a.lines, a.on_time / a.lines AS on_time_rate,
+       (SELECT sum(b.on_time) / sum(b.lines) FROM w b WHERE b.week BETWEEN a.week - 21 AND a.week) AS rolling_4w
+FROM w a
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+SELECT c.customer_unique_id, count(DISTINCT fact.order_id) AS orders, count(*) AS lines,
+       CAST(sum({_REVENUE}) AS DOUBLE) AS revenue,
+       min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+FROM {_FACT} JOIN shop_customers c ON fact.customer_id = c.customer_id
+GROUP BY c.customer_unique_id
+"""
+
+ORDER_STATUS_FUNNEL_SQL = """
+SELECT order_status, count(*) AS orders, count(order_delivered_customer_date) AS with_delivery,
+       count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT DISTINCT * FROM shop_orders) o GROUP BY order_status
+"""
+
+DELIVERY_TIME_ESTIMATE_ERROR_SQL = f"""
+SELECT s.seller_state, count(*) AS delivered_lines,
+       avg(date_diff('day', CAST(order_delivered_customer_date AS DATE),
+                     CAST(order_estimated_delivery_date AS DATE))) AS avg_error_days,
+       count(*) FILTER (WHERE is_delayed = 1) AS late_lines
+FROM {_FACT} LEFT JOIN shop_sellers s ON fact.seller_id = s.seller_id
+WHERE order_delivered_customer_date IS NOT NULL
+GROUP BY s.seller_state
+"""
+
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_WHOLE = r"^([+-]?[0-9]+)(\.0*)?$"
+
+
+def _as_double(c: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({c}), '{_NUM}') THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}"
+
+
+def _as_int(c: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({c}), '{_WHOLE}') "
+            f"THEN TRY_CAST(regexp_extract(trim({c}), '{_WHOLE}', 1) AS INTEGER) END AS {c}")
+
+
+SCAN_LISTING_CATALOG_SQL = f"""
+SELECT asin, title, imgUrl, productURL, {_as_double('stars')}, {_as_int('reviews')}, {_as_double('price')},
+       {_as_double('listPrice')}, {_as_int('category_id')}, isBestSeller, boughtInLastMonth
+FROM catalog_listings
+"""
+
+SCAN_CRAWL_CATALOG_SQL = f"""
+SELECT uniq_id, crawl_timestamp, product_url, product_name, product_category_tree, pid,
+       {_as_double('retail_price')}, {_as_double('discounted_price')}, image, is_FK_Advantage_product,
+       description, {_as_double('product_rating')}, overall_rating, brand, product_specifications
+FROM catalog_crawl
+"""
+
+LISTING_DISCOUNT_BY_CATEGORY_SQL = f"""
+SELECT category_id, count(*) AS listings,
+       count(*) FILTER (WHERE listPrice > 0 AND price IS NOT NULL) AS discounted,
+       avg(CASE WHEN listPrice > 0 AND price IS NOT NULL THEN (listPrice - price) / listPrice END) AS avg_discount,
+       count(*) FILTER (WHERE isBestSeller = 'True') AS best_sellers
+FROM (SELECT DISTINCT * FROM ({SCAN_LISTING_CATALOG_SQL}) s) l GROUP BY category_id
+"""
+
+LISTING_TOP_REVIEWED_PER_CATEGORY_SQL = f"""
+SELECT category_id, CAST(rank AS INTEGER) AS rank, asin, reviews, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY category_id ORDER BY reviews DESC, asin ASC) AS rank
+  FROM (SELECT DISTINCT * FROM ({SCAN_LISTING_CATALOG_SQL}) s
+        WHERE reviews IS NOT NULL AND category_id IS NOT NULL) d
+) r WHERE rank <= 3
+"""
+
+CRAWL_CATEGORY_ROOTS_SQL = """
+SELECT path[1] AS root_category, count(DISTINCT pid) AS products, CAST(max(len(path)) AS INTEGER) AS max_depth
+FROM (SELECT pid, list_transform(string_split(regexp_replace(regexp_replace(product_category_tree, '^\\["', ''),
+                                                             '"\\]$', ''), ' >> '), lambda x: trim(x)) AS path
+      FROM catalog_crawl) c
+GROUP BY 1
+"""
+
+CRAWL_SPEC_KEYS_SQL = """
+SELECT spec_key, count(DISTINCT pid) AS products, count(*) AS mentions
+FROM (SELECT pid, unnest(regexp_extract_all(product_specifications, '"key"=>"([^"]*)"', 1)) AS spec_key
+      FROM catalog_crawl WHERE product_specifications IS NOT NULL) k
+GROUP BY spec_key
+"""
