@@ -12,9 +12,11 @@ import threading
 from functools import cached_property
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.features import add_features
+from orderlens.operators.models import SETTINGS, score, train
 from orderlens.operators.order_lines import order_lines_from_sources, wide_order_lines
 from orderlens.operators.training import model_frame, stand_in_predictions
 from orderlens.sources.marketplace import Marketplace, load_marketplace
@@ -27,6 +29,8 @@ class OrderData:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._models: dict[str, PipelineModel] = {}
+        self._predictions: dict[str, DataFrame] = {}
 
     @cached_property
     def market(self) -> Marketplace:
@@ -49,6 +53,18 @@ class OrderData:
     def stand_in(self) -> DataFrame:
         return stand_in_predictions(self.frame)
 
+    def model(self, kind: str) -> PipelineModel:
+        """The fitted delay model of ``kind`` ('gbt' or 'rf'), trained once per session and folder."""
+        if kind not in self._models:
+            self._models[kind] = train(self.frame, SETTINGS[kind])
+        return self._models[kind]
+
+    def predictions(self, kind: str) -> DataFrame:
+        """Test-line predictions of the ``kind`` model, persisted for its several consumers."""
+        if kind not in self._predictions:
+            self._predictions[kind] = score(self.model(kind), self.frame).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._predictions[kind]
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse.of(self.spark)
