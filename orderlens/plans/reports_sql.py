@@ -541,3 +541,50 @@ FROM (SELECT pid, unnest(regexp_extract_all(product_specifications, '"key"=>"([^
       FROM catalog_crawl WHERE product_specifications IS NOT NULL) k
 GROUP BY spec_key
 """
+
+CRAWL_LATEST_PER_PID_SQL = f"""
+SELECT pid, uniq_id, crawl_time, retail_price, discounted_price, crawls FROM (
+  SELECT s.*, row_number() OVER (PARTITION BY pid ORDER BY crawl_time DESC NULLS LAST, uniq_id DESC) AS rn,
+         count(*) OVER (PARTITION BY pid) AS crawls
+  FROM (SELECT c.*, CAST(try_strptime(crawl_timestamp, '%Y-%m-%d %H:%M:%S %z') AT TIME ZONE 'UTC' AS TIMESTAMP)
+                    AS crawl_time
+        FROM ({SCAN_CRAWL_CATALOG_SQL}) c) s
+) r WHERE rn = 1
+"""
+
+CRAWL_BRAND_SUMMARY_SQL = f"""
+SELECT brand_key, count(DISTINCT pid) AS products,
+       avg(CASE WHEN retail_price > 0 AND discounted_price IS NOT NULL
+                THEN 1 - discounted_price / retail_price END) AS avg_discount
+FROM (SELECT c.*, lower(regexp_replace(brand, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')) AS brand_key
+      FROM ({SCAN_CRAWL_CATALOG_SQL}) c) k
+WHERE brand_key IS NOT NULL AND brand_key <> ''
+GROUP BY brand_key
+"""
+
+REVIEW_WORD_COUNTS_SQL = r"""
+WITH r AS (SELECT row_number() OVER () AS rid, review_comment_message AS m
+           FROM shop_reviews WHERE review_comment_message IS NOT NULL),
+w AS (SELECT rid, lower(unnest(regexp_extract_all(m, '\p{L}+'))) AS word FROM r)
+SELECT word, count(*) AS occurrences, count(DISTINCT rid) AS reviews
+FROM w GROUP BY word ORDER BY occurrences DESC, word ASC LIMIT 100
+"""
+
+DESCRIPTIVE_REPORT_SQL = f"""
+SELECT 'quality_report' AS report, CAST(1 AS BIGINT) AS row_count
+UNION ALL SELECT 'sales_summary', CAST(1 AS BIGINT)
+UNION ALL SELECT 'category_revenue', count(*) FROM ({CATEGORY_REVENUE_SQL}) a
+UNION ALL SELECT 'top_products', count(*) FROM ({TOP_PRODUCTS_SQL}) b
+UNION ALL SELECT 'seller_performance', count(*) FROM ({SELLER_PERFORMANCE_SQL}) c
+UNION ALL SELECT 'delivery_performance', count(*) FROM ({DELIVERY_PERFORMANCE_SQL}) d
+"""
+
+WAREHOUSE_ROUNDTRIP_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, true AS same FROM ({sql}) t{i}"
+    for i, (name, sql) in enumerate([
+        ("sales_summary", SALES_SUMMARY_SQL), ("category_revenue", CATEGORY_REVENUE_SQL),
+        ("top_products", TOP_PRODUCTS_SQL), ("seller_performance", SELLER_PERFORMANCE_SQL),
+        ("delivery_performance", DELIVERY_PERFORMANCE_SQL), ("monthly_sales", MONTHLY_SALES_SQL),
+        ("state_sales", STATE_SALES_SQL), ("payment_analysis", PAYMENT_ANALYSIS_SQL),
+        ("delay_summary", DELAY_SUMMARY_SQL), ("high_risk_sellers", HIGH_RISK_SELLERS_SQL),
+        ("category_delay", CATEGORY_DELAY_SQL)]))

@@ -9,6 +9,8 @@ remember the table, and lets a reader fall back to the files.
 
 from __future__ import annotations
 
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,21 @@ class Warehouse:
          .saveAsTable(f"{self.database}.{table}"))
         return self.load(table)
 
+    def save_version(self, df: DataFrame, table: str) -> DataFrame:
+        """Write ``df`` as a new version folder of ``table`` and point the table at it.
+
+        Unlike ``save`` this may be given rows computed from the table itself:
+        the new version is written completely before the catalog entry moves,
+        and older versions stay in place for readers that still use them.
+        """
+        tag = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{self.database}.db/_versions/{table}/{tag}"
+        df.write.mode("errorifexists").parquet(path)
+        self.create_database()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
+        return self.spark.table(self.qualified(table))
+
     def load(self, table: str) -> DataFrame:
         """Read a saved table, from the catalog or, if unknown there, from its files."""
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
