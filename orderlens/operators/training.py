@@ -53,13 +53,18 @@ def category_train_stats(split: DataFrame) -> DataFrame:
 
 
 def model_frame(fact: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
-    """Every fact line with its split, the fourteen inputs as doubles, label and weight.
+    """Every fact line with its split, the fourteen inputs as doubles, label and weight."""
+    return attach_train_stats(with_split(fact, seed))
+
+
+def attach_train_stats(split: DataFrame) -> DataFrame:
+    """Attach training statistics to split lines and build the model inputs.
 
     Keeps ``seller_id`` and the category so predictions can be reported by
     them.  The statistics are small per-key tables; the optimizer broadcasts
-    them when their measured size allows and shuffles otherwise.
+    them when their measured size allows and shuffles otherwise.  Unseen keys
+    and any null or NaN input become 0.
     """
-    split = with_split(fact, seed)
     joined = (split.join(seller_train_stats(split), "seller_id", "left")
               .join(category_train_stats(split), CATEGORY, "left"))
     inputs = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c)
