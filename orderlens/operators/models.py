@@ -58,7 +58,9 @@ def _has_checkpoint_dir(spark: SparkSession) -> bool:
 
 def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
     """Fit the assembler and classifier on the training lines of a model frame."""
-    training = frame.where("is_train").select(*MODEL_INPUTS, F.col(LABEL).cast("double").alias(LABEL), WEIGHT)
+    training = (frame.where("is_train")
+                .select(*MODEL_INPUTS, F.col(LABEL).cast("double").alias(LABEL), WEIGHT)
+                .na.drop(subset=[*MODEL_INPUTS, LABEL]))
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[

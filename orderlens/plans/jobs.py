@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlens.operators import marts, metrics, quality, risk
 from orderlens.operators.models import feature_importance as importance_table
 from orderlens.plans.context import OrderData, order_data
+from orderlens.sources.warehouse import Warehouse
 
 # The eight sales summaries every refresh publishes, in publishing order.
 SALES_TABLES = {
@@ -123,6 +124,12 @@ def _same_rows(written: DataFrame, read: DataFrame) -> DataFrame:
                        (F.coalesce(F.sum("diff"), F.lit(0)) == 0).alias("same"))
 
 
+def load_summary_tables(spark: SparkSession, database: str = "ecommerce_db") -> dict[str, DataFrame]:
+    """The eleven saved summary tables of a refresh, as lazy DataFrames (nothing is collected)."""
+    wh = Warehouse.of(spark, database)
+    return {name: wh.load(name) for name in [*SALES_TABLES, *RISK_TABLES]}
+
+
 def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the eleven dashboard tables twice and read them back from a fresh session.
 
@@ -136,7 +143,8 @@ def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         for name, df in built.items():
             data.warehouse.save(df, name)
-    reader = data.warehouse.with_session(spark.newSession())
-    checks = [_same_rows(df, reader.load(name)).select(F.lit(name).alias("table_name"), "row_count", "same")
+    fresh = spark.newSession()
+    loaded = load_summary_tables(fresh, data.warehouse.database)
+    checks = [_same_rows(df, loaded[name]).select(F.lit(name).alias("table_name"), "row_count", "same")
               for name, df in built.items()]
     return reduce(DataFrame.unionByName, checks)

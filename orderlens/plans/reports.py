@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, catalog, marts, metrics, quality, risk, training
-from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines
+from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines, order_lines_from_sources
 from orderlens.plans.context import order_data
 from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
 
@@ -29,7 +29,6 @@ def wide_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_order_lines_report(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned lines, built without the join fan-out."""
-    from orderlens.operators.order_lines import order_lines_from_sources
     return order_lines_from_sources(order_data(spark, folder).market)
 
 
