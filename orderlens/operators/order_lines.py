@@ -120,12 +120,14 @@ def order_lines_from_sources(m: Marketplace) -> DataFrame:
     Equal, row for row, to ``clean_order_lines(wide_order_lines(m))``: because
     payments and reviews depend on the order only, the first combined row is
     the first valid item with the order's first payment and first valid
-    review.  Items are partitioned by order_id once, and the per-line
-    reduction and the order-level joins reuse that partitioning.
+    review.  Each reduction combines rows map-side before its shuffle, so
+    repeat units and an order with very many lines shrink before they move;
+    the order-level joins then run on already reduced rows, with adaptive
+    execution splitting any key that still dominates a partition.
     """
     items = (m.items.select("order_id", "product_id", "order_item_id", "seller_id", "price", "freight_value")
              .where(valid_price(F.col("price"))))
-    first_item = _first_per(items.repartition("order_id"), ["order_id", "product_id"],
+    first_item = _first_per(items, ["order_id", "product_id"],
                             ["order_item_id", "seller_id", "price", "freight_value"])
     first_payment = _first_per(m.payments.select("order_id", "payment_sequential", "payment_type"),
                                ["order_id"], ["payment_sequential", "payment_type"])
