@@ -264,3 +264,54 @@ def delivery_time_estimate_error(fact: DataFrame, sellers: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("delivered_lines"),
         F.avg(calendar_days(DELIVERED, "order_estimated_delivery_date")).alias("avg_error_days"),
         F.count_if(F.col("is_delayed") == 1).alias("late_lines"))
+
+
+def freight_share_by_state(fact: DataFrame) -> DataFrame:
+    """Per customer state: lines, freight total, revenue total and freight's share of revenue.
+
+    Lines with a null price or freight are left out of both totals so the
+    share compares like with like.
+    """
+    both = F.col("price").isNotNull() & F.col("freight_value").isNotNull()
+    per_state = fact.groupBy("customer_state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(both, money("freight_value"))).alias("_freight"),
+        F.sum(F.when(both, money(revenue()))).alias("_revenue"))
+    return per_state.select(
+        "customer_state", "lines",
+        F.col("_freight").cast("double").alias("freight"),
+        F.col("_revenue").cast("double").alias("revenue"),
+        F.try_divide(F.col("_freight").cast("double"), F.col("_revenue").cast("double")).alias("freight_share"))
+
+
+def payment_installments_summary(payments: DataFrame) -> DataFrame:
+    """Per payment type: distinct orders, payments, mean installments and value paid in instalments.
+
+    Payments count once per (order_id, payment_sequential).
+    """
+    once = payments.dropDuplicates(["order_id", "payment_sequential"])
+    split = F.col("payment_installments") > 1
+    per_type = once.groupBy("payment_type").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("payments"),
+        F.avg("payment_installments").alias("avg_installments"),
+        F.sum(money("payment_value")).alias("_value"),
+        F.sum(F.when(split, money("payment_value"))).alias("_split_value"))
+    return per_type.select(
+        "payment_type", "orders", "payments", "avg_installments",
+        F.col("_value").cast("double").alias("total_value"),
+        F.try_divide(F.coalesce(F.col("_split_value"), F.lit(0)).cast("double"),
+                     F.col("_value").cast("double")).alias("installment_value_share"))
+
+
+def category_delay_drift(fact: DataFrame) -> DataFrame:
+    """Per English category and purchase month: lines, delay rate and its change from the prior month.
+
+    The prior month is the category's previous month with lines; the lag runs
+    over one category's months, a window of at most a few dozen rows.
+    """
+    ts = F.col(PURCHASE)
+    monthly = (fact.groupBy(CATEGORY, F.year(ts).alias("year"), F.month(ts).alias("month"))
+               .agg(F.count(F.lit(1)).alias("lines"), F.avg("is_delayed").cast("double").alias("delay_rate")))
+    prior = Window.partitionBy(CATEGORY).orderBy("year", "month")
+    return monthly.withColumn("change", F.col("delay_rate") - F.lag("delay_rate").over(prior))

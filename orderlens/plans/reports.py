@@ -340,4 +340,17 @@ def delivery_time_estimate_error(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.delivery_time_estimate_error(data.fact, data.market.sellers)
 
 
+
+def freight_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.freight_share_by_state(order_data(spark, folder).fact)
+
+
+def payment_installments_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.payment_installments_summary(order_data(spark, folder).market.payments)
+
+
+def category_delay_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_delay_drift(order_data(spark, folder).fact)
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

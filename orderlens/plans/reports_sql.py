@@ -588,3 +588,36 @@ WAREHOUSE_ROUNDTRIP_SQL = " UNION ALL ".join(
         ("state_sales", STATE_SALES_SQL), ("payment_analysis", PAYMENT_ANALYSIS_SQL),
         ("delay_summary", DELAY_SUMMARY_SQL), ("high_risk_sellers", HIGH_RISK_SELLERS_SQL),
         ("category_delay", CATEGORY_DELAY_SQL)]))
+
+FREIGHT_SHARE_BY_STATE_SQL = f"""
+SELECT customer_state, lines, CAST(f AS DOUBLE) AS freight, CAST(r AS DOUBLE) AS revenue,
+       CASE WHEN r <> 0 THEN CAST(f AS DOUBLE) / CAST(r AS DOUBLE) END AS freight_share
+FROM (
+  SELECT customer_state, count(*) AS lines,
+         sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL
+                  THEN CAST(freight_value AS DECIMAL(18,2)) END) AS f,
+         sum(CASE WHEN price IS NOT NULL AND freight_value IS NOT NULL THEN {_REVENUE} END) AS r
+  FROM {_FACT} GROUP BY customer_state
+) s
+"""
+
+PAYMENT_INSTALLMENTS_SUMMARY_SQL = """
+SELECT payment_type, count(DISTINCT order_id) AS orders, count(*) AS payments,
+       avg(payment_installments) AS avg_installments,
+       CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) AS total_value,
+       CASE WHEN sum(CAST(payment_value AS DECIMAL(18,2))) <> 0
+            THEN CAST(coalesce(sum(CASE WHEN payment_installments > 1 THEN CAST(payment_value AS DECIMAL(18,2)) END), 0)
+                      AS DOUBLE) / CAST(sum(CAST(payment_value AS DECIMAL(18,2))) AS DOUBLE) END
+            AS installment_value_share
+FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM shop_payments) p
+GROUP BY payment_type
+"""
+
+CATEGORY_DELAY_DRIFT_SQL = f"""
+SELECT product_category_name_english, year, month, lines, delay_rate,
+       delay_rate - lag(delay_rate) OVER (PARTITION BY product_category_name_english ORDER BY year, month) AS change
+FROM (SELECT product_category_name_english, CAST(year(order_purchase_timestamp) AS INTEGER) AS year,
+             CAST(month(order_purchase_timestamp) AS INTEGER) AS month, count(*) AS lines,
+             avg(is_delayed) AS delay_rate
+      FROM {_FACT} GROUP BY 1, 2, 3) m
+"""

@@ -85,6 +85,9 @@ CASES = {
         ("order_status_funnel", "order_status_funnel", "ORDER_STATUS_FUNNEL_SQL"),
         ("review_word_counts", "review_word_counts", "REVIEW_WORD_COUNTS_SQL"),
         ("delivery_time_estimate_error", "delivery_time_estimate_error", "DELIVERY_TIME_ESTIMATE_ERROR_SQL"),
+        ("freight_share_by_state", "freight_share_by_state", "FREIGHT_SHARE_BY_STATE_SQL"),
+        ("payment_installments_summary", "payment_installments_summary", "PAYMENT_INSTALLMENTS_SUMMARY_SQL"),
+        ("category_delay_drift", "category_delay_drift", "CATEGORY_DELAY_DRIFT_SQL"),
     ]
 }
 CASES["descriptive_report"] = (jobs.descriptive_report, reports_sql.DESCRIPTIVE_REPORT_SQL)
