@@ -8,10 +8,10 @@ evaluated in one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import bands, calendar_days, flag
+from orderlens.functions.columns import bands, calendar_days, col, flag
 
 # Rating bands by review score, highest first: (lowest score, label).
 RATING_BANDS = [(4.5, "Excellent"), (4.0, "Good"), (3.0, "Average")]
@@ -36,6 +36,84 @@ FACT_COLUMNS = [
 ]
 
 
+PURCHASE = "order_purchase_timestamp"
+
+
+def rating_category(score: str | Column = "review_score") -> Column:
+    """Excellent from 4.5, Good from 4, Average from 3, otherwise (null included) Low."""
+    return bands(col(score), RATING_BANDS, RATING_OTHERWISE, at_least=True)
+
+
+def price_bucket(price: str | Column = "price") -> Column:
+    """Budget below 50, Mid below 200, otherwise (null included) Premium."""
+    return bands(col(price), PRICE_BANDS, PRICE_OTHERWISE, at_least=False)
+
+
+def order_month(ts: str | Column = PURCHASE) -> Column:
+    return F.month(col(ts))
+
+
+def order_dayofweek(ts: str | Column = PURCHASE) -> Column:
+    """Weekday of the purchase, Sunday 1 to Saturday 7."""
+    return F.dayofweek(col(ts))
+
+
+def delivery_days() -> Column:
+    return calendar_days(PURCHASE, "order_delivered_customer_date")
+
+
+def processing_days() -> Column:
+    return calendar_days(PURCHASE, "order_approved_at")
+
+
+def estimated_days() -> Column:
+    return calendar_days(PURCHASE, "order_estimated_delivery_date")
+
+
+def delivery_pressure() -> Column:
+    """Days of slack between approval and the promised date; null when either is missing."""
+    return estimated_days() - processing_days()
+
+
+def freight_ratio() -> Column:
+    """Freight over price when the price is positive, otherwise 0."""
+    return F.when(F.col("price") > 0, F.col("freight_value") / F.col("price")).otherwise(F.lit(0.0))
+
+
+def high_freight_flag() -> Column:
+    return flag(freight_ratio() > HIGH_FREIGHT_RATIO)
+
+
+def high_price_flag() -> Column:
+    """Above 200; a price of exactly 200 is Premium but not flagged."""
+    return flag(F.col("price") > HIGH_PRICE)
+
+
+def slow_processing_flag() -> Column:
+    return flag(processing_days() > SLOW_PROCESSING_DAYS)
+
+
+def is_delayed() -> Column:
+    """Delivered after the promised time; undelivered lines count as on time."""
+    return flag(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
+
+
+# Derived columns in the order they are added.
+FEATURES = {
+    "rating_category": rating_category, "price_bucket": price_bucket, "order_month": order_month,
+    "order_dayofweek": order_dayofweek, "delivery_days": delivery_days, "processing_days": processing_days,
+    "estimated_days": estimated_days, "delivery_pressure": delivery_pressure, "freight_ratio": freight_ratio,
+    "high_freight_flag": high_freight_flag, "high_price_flag": high_price_flag,
+    "slow_processing_flag": slow_processing_flag, "is_delayed": is_delayed,
+}
+
+
+def fill_feature_nulls(lines: DataFrame) -> DataFrame:
+    """Null becomes 0 in the day counts, the pressure and the freight ratio."""
+    return lines.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(lines.schema[c].dataType))
+                              for c in ZERO_FILLED})
+
+
 def add_features(lines: DataFrame) -> DataFrame:
     """Add the thirteen derived columns to cleaned order lines.
 
@@ -45,25 +123,5 @@ def add_features(lines: DataFrame) -> DataFrame:
     the label compares timestamps, so a delivery at 08:00 on the due date is
     late against a midnight estimate and an undelivered order is on time.
     """
-    purchase = F.col("order_purchase_timestamp")
-    processing = calendar_days(purchase, "order_approved_at")
-    estimated = calendar_days(purchase, "order_estimated_delivery_date")
-    freight_ratio = F.when(F.col("price") > 0, F.col("freight_value") / F.col("price")).otherwise(F.lit(0.0))
-    derived = lines.withColumns({
-        "rating_category": bands(F.col("review_score"), RATING_BANDS, RATING_OTHERWISE, at_least=True),
-        "price_bucket": bands(F.col("price"), PRICE_BANDS, PRICE_OTHERWISE, at_least=False),
-        "order_month": F.month(purchase),
-        "order_dayofweek": F.dayofweek(purchase),
-        "delivery_days": calendar_days(purchase, "order_delivered_customer_date"),
-        "processing_days": processing,
-        "estimated_days": estimated,
-        "delivery_pressure": estimated - processing,
-        "freight_ratio": freight_ratio,
-        "high_freight_flag": flag(freight_ratio > HIGH_FREIGHT_RATIO),
-        "high_price_flag": flag(F.col("price") > HIGH_PRICE),
-        "slow_processing_flag": flag(processing > SLOW_PROCESSING_DAYS),
-        "is_delayed": flag(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")),
-    })
-    filled = derived.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(derived.schema[c].dataType))
-                                  for c in ZERO_FILLED})
-    return filled.select(*FACT_COLUMNS)
+    derived = lines.withColumns({name: build() for name, build in FEATURES.items()})
+    return fill_feature_nulls(derived).select(*FACT_COLUMNS)

@@ -115,7 +115,7 @@ def payment_share(payments: DataFrame) -> DataFrame:
                            (F.col("total_orders") / total).cast("double").alias("share"))
 
 
-def preview(fact: DataFrame, n: int = 10) -> DataFrame:
+def preview_rows(fact: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` lines by order and product, a few columns."""
     return (fact.select("order_id", "product_id", "price", "freight_value", "rating_category",
                         "price_bucket", "is_delayed")

@@ -56,6 +56,11 @@ def _has_checkpoint_dir(spark: SparkSession) -> bool:
         return False
 
 
+def assemble_features(output: str = "features") -> VectorAssembler:
+    """Pack the fourteen inputs, unscaled and in order, into one vector column."""
+    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol=output)
+
+
 def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
     """Fit the assembler and classifier on the training lines of a model frame."""
     training = (frame.where("is_train")
@@ -64,7 +69,7 @@ def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
     training = training.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features"),
+            assemble_features(),
             classifier(settings, _has_checkpoint_dir(frame.sparkSession)),
         ])
         return pipeline.fit(training)
@@ -72,10 +77,32 @@ def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
         training.unpersist()
 
 
+def train_gbt(frame: DataFrame) -> PipelineModel:
+    """Weighted gradient-boosted trees: 50 rounds, depth 7, seed 42."""
+    return train(frame, GBT)
+
+
+def train_rf(frame: DataFrame) -> PipelineModel:
+    """Weighted random forest: 100 trees, depth 10, seed 42."""
+    return train(frame, RANDOM_FOREST)
+
+
+def score_delay_probability(model: PipelineModel, frame: DataFrame) -> DataFrame:
+    """Test lines with ``delay_probability``, the model's probability of class 1."""
+    scored = model.transform(frame.where(~F.col("is_train")))
+    return scored.withColumn("delay_probability", vector_to_array("probability")[1])
+
+
 def score(model: PipelineModel, frame: DataFrame) -> DataFrame:
     """Score the test lines: class-1 probability with cut-offs 0.5 and 0.2."""
-    scored = model.transform(frame.where(~F.col("is_train")))
-    return predictions_table(scored, vector_to_array("probability")[1])
+    return predictions_table(score_delay_probability(model, frame), F.col("delay_probability"))
+
+
+def tree_summary(model: PipelineModel) -> list[tuple[int, float, int, int]]:
+    """(tree, weight, nodes, depth) of each tree of a fitted ensemble."""
+    ensemble = model.stages[-1]
+    return [(i, float(w), t.numNodes, t.depth)
+            for i, (t, w) in enumerate(zip(ensemble.trees, ensemble.treeWeights))]
 
 
 def feature_importance(spark: SparkSession, model: PipelineModel) -> DataFrame:

@@ -58,15 +58,47 @@ def valid_score(score: Column) -> Column:
 
 
 def product_dimension(m: Marketplace) -> DataFrame:
-    """Products with their English category (null when untranslated).
+    """Products with their English category (null when untranslated)."""
+    return translate_category(m.products.select("product_id", "product_category_name"), m.translation)
 
-    The translation is a small fixed lookup, so the optimizer broadcasts it
-    by its size estimate; products are joined once here instead of once per
-    fanned-out order line.
+
+def join_items(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders with their items; empty orders and orphan items drop out."""
+    return orders.join(items, "order_id", "inner")
+
+
+def join_products(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Attach product attributes by product_id."""
+    return lines.join(products, "product_id", "left")
+
+
+def join_customers(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Attach the customer's state by customer_id."""
+    return lines.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
+
+
+def join_payments(lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Attach payments by order_id; an order with several payments gives several rows."""
+    return lines.join(payments.select("order_id", "payment_sequential", "payment_type"), "order_id", "left")
+
+
+def join_reviews(lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Attach reviews by order_id; an order with several reviews gives several rows."""
+    return lines.join(reviews.select("order_id", "review_id", "review_score"), "order_id", "left")
+
+
+def join_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Attach the seller's city by seller_id."""
+    return lines.join(sellers.select("seller_id", "seller_city"), "seller_id", "left")
+
+
+def translate_category(lines: DataFrame, translation: DataFrame) -> DataFrame:
+    """Attach the English category name from the small fixed lookup.
+
+    The optimizer broadcasts the lookup by its size estimate.
     """
-    return (m.products.select("product_id", "product_category_name")
-            .join(m.translation.select("product_category_name", "product_category_name_english"),
-                  "product_category_name", "left"))
+    return lines.join(translation.select("product_category_name", "product_category_name_english"),
+                      "product_category_name", "left")
 
 
 def wide_order_lines(m: Marketplace) -> DataFrame:
@@ -75,30 +107,53 @@ def wide_order_lines(m: Marketplace) -> DataFrame:
     Inner join of orders and items, then left joins of products, customers,
     payments, reviews, sellers and the category translation.  Keys match only
     when equal as written and null never matches, so identical repeated input
-    rows multiply matches.  Dimension lookups are attached to orders and items
-    before the order-level fan-out, so they shuffle base rows only.
+    rows multiply matches.  Every join key belongs to the orders or items
+    side, so the joins commute: dimension lookups are attached to orders and
+    items before the order-level fan-out and shuffle base rows only.
     """
-    orders = m.orders.select(*ORDER_COLUMNS).join(
-        m.customers.select("customer_id", "customer_state"), "customer_id", "left")
-    items = (m.items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-             .join(product_dimension(m), "product_id", "left")
-             .join(m.sellers.select("seller_id", "seller_city"), "seller_id", "left"))
-    wide = (orders.join(items, "order_id", "inner")
-            .join(m.payments.select("order_id", "payment_sequential", "payment_type"), "order_id", "left")
-            .join(m.reviews.select("order_id", "review_id", "review_score"), "order_id", "left"))
+    orders = join_customers(m.orders.select(*ORDER_COLUMNS), m.customers)
+    products = m.products.select("product_id", "product_category_name")
+    items = join_sellers(
+        translate_category(join_products(
+            m.items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value"),
+            products), m.translation),
+        m.sellers)
+    wide = join_reviews(join_payments(join_items(orders, items), m.payments), m.reviews)
     return wide.select(*WIDE_COLUMNS)
 
 
-def clean_order_lines(wide: DataFrame) -> DataFrame:
-    """Apply the cleaning rules to an already joined wide relation."""
-    typed = wide.withColumns({c: F.col(c).cast("double") for c in ("price", "freight_value", "review_score")})
-    kept = typed.where(valid_price(F.col("price")) & valid_score(F.col("review_score")))
-    order = nulls_last(*[c for c in KEEP_ORDER if c in wide.columns])
+def cast_measures(wide: DataFrame) -> DataFrame:
+    """Price, freight and review score as doubles; unreadable values become null."""
+    return wide.withColumns({c: F.col(c).try_cast("double") for c in ("price", "freight_value", "review_score")})
+
+
+def filter_price(lines: DataFrame) -> DataFrame:
+    """Keep 0 < price < 10000; null and NaN prices drop."""
+    return lines.where(valid_price(F.col("price")))
+
+
+def filter_review_score(lines: DataFrame) -> DataFrame:
+    """Keep review scores from 1 to 5; null scores (orders without a review) drop."""
+    return lines.where(valid_score(F.col("review_score")))
+
+
+def dedup_order_product(lines: DataFrame) -> DataFrame:
+    """One row per (order_id, product_id): the first by the keep order, nulls last."""
+    order = nulls_last(*[c for c in KEEP_ORDER if c in lines.columns])
     w = Window.partitionBy("order_id", "product_id").orderBy(*order)
-    first = kept.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-    return first.withColumn(
-        "product_category_name_english",
-        F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
+    return lines.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
+
+
+def fill_unknown_category(lines: DataFrame) -> DataFrame:
+    """A null English category, missing or untranslated, becomes ``Unknown``."""
+    return lines.withColumn("product_category_name_english",
+                            F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
+
+
+def clean_order_lines(wide: DataFrame) -> DataFrame:
+    """Apply the cleaning rules to an already joined wide relation, in order."""
+    return (wide.transform(cast_measures).transform(filter_price).transform(filter_review_score)
+            .transform(dedup_order_product).transform(fill_unknown_category))
 
 
 def _first_per(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -140,13 +195,10 @@ def order_lines_from_sources(m: Marketplace) -> DataFrame:
              .join(orders, "order_id", "inner")
              .join(first_review, "order_id", "inner")
              .join(first_payment, "order_id", "left")
-             .join(m.customers.select("customer_id", "customer_state"), "customer_id", "left")
-             .join(product_dimension(m), "product_id", "left")
-             .join(m.sellers.select("seller_id", "seller_city"), "seller_id", "left"))
-    return (lines
-            .withColumn("product_category_name_english",
-                        F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
-            .select(*WIDE_COLUMNS))
+             .transform(lambda df: join_customers(df, m.customers))
+             .transform(lambda df: join_products(df, product_dimension(m)))
+             .transform(lambda df: join_sellers(df, m.sellers)))
+    return fill_unknown_category(lines).select(*WIDE_COLUMNS)
 
 
 def quarantine_reason() -> Column:

@@ -8,7 +8,7 @@ sides; unseen keys get 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import split_bucket
@@ -67,12 +67,20 @@ def attach_train_stats(split: DataFrame) -> DataFrame:
     """
     joined = (split.join(seller_train_stats(split), "seller_id", "left")
               .join(category_train_stats(split), CATEGORY, "left"))
-    inputs = [F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).alias(c)
-              for c in MODEL_INPUTS]
-    return joined.select(
-        "order_id", "product_id", "seller_id", CATEGORY, "is_train", *inputs,
-        F.coalesce(F.col(LABEL), F.lit(0)).alias(LABEL),
-        F.when(F.col(LABEL) == 1, POSITIVE_WEIGHT).otherwise(1.0).alias(WEIGHT))
+    rows = joined.select("order_id", "product_id", "seller_id", CATEGORY, "is_train",
+                         *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS],
+                         F.coalesce(F.col(LABEL), F.lit(0)).alias(LABEL))
+    return fill_numeric_nulls(rows, MODEL_INPUTS).withColumn(WEIGHT, class_weights())
+
+
+def fill_numeric_nulls(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Null or NaN becomes 0 in the given numeric columns; other columns are untouched."""
+    return rows.withColumns({c: F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in columns})
+
+
+def class_weights(label: str = LABEL) -> Column:
+    """Row weight: 5.0 for a delayed line, 1.0 otherwise."""
+    return F.when(F.col(label) == 1, POSITIVE_WEIGHT).otherwise(1.0)
 
 
 def model_input_rows(frame: DataFrame) -> DataFrame:
@@ -90,12 +98,25 @@ def stand_in_predictions(frame: DataFrame) -> DataFrame:
     return predictions_table(frame.where(~F.col("is_train")), probability)
 
 
-def predictions_table(test: DataFrame, probability) -> DataFrame:
-    """The seven-column prediction table from test lines and a probability column."""
+MODEL_CUTOFF = 0.5      # the model's own prediction
+ADJUSTED_CUTOFF = 0.2   # the lower cut-off used for the published flag and the metrics
+
+
+def apply_threshold(probability: str | Column = "delay_probability", cutoff: float = ADJUSTED_CUTOFF) -> Column:
+    """1 when the probability is strictly above ``cutoff``, else 0."""
+    p = F.col(probability) if isinstance(probability, str) else probability
+    return F.when(p > cutoff, 1).otherwise(0)
+
+
+def predictions_table(test: DataFrame, probability: Column) -> DataFrame:
+    """The seven-column prediction table from test lines and a probability column.
+
+    The result has no unique key: it keeps one row per test line.
+    """
     p = test.withColumn("delay_probability", probability.cast("double"))
     return p.select(
         "order_id", "seller_id", CATEGORY,
-        F.when(F.col("delay_probability") > 0.5, 1.0).otherwise(0.0).alias("prediction"),
-        F.when(F.col("delay_probability") > 0.2, 1).otherwise(0).alias("adjusted_prediction"),
+        apply_threshold("delay_probability", MODEL_CUTOFF).cast("double").alias("prediction"),
+        apply_threshold("delay_probability", ADJUSTED_CUTOFF).alias("adjusted_prediction"),
         "delay_probability",
         F.col(LABEL).cast("int").alias(LABEL))

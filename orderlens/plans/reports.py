@@ -49,7 +49,7 @@ def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.preview(order_data(spark, folder).fact)
+    return marts.preview_rows(order_data(spark, folder).fact)
 
 
 # Data quality ---------------------------------------------------------------

@@ -12,6 +12,7 @@ null and never fails the job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.sources.marketplace import SCHEMAS, Marketplace, conform
 
@@ -48,10 +49,15 @@ def matching_rows(read: DataFrame, source: DataFrame) -> DataFrame:
 
     ``intersectAll`` treats nulls as equal and NaN as equal to NaN.
     """
-    from pyspark.sql import functions as F
-
     both = read.select(*source.columns).intersectAll(source)
     tallies = (read.select(F.lit(1).alias("r"), F.lit(0).alias("m"))
                .unionByName(both.select(F.lit(0).alias("r"), F.lit(1).alias("m"))))
     return tallies.agg(F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
                        F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("rows_matching"))
+
+
+def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """A headered CSV with every column read as text, bound by header name."""
+    raw = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
+           .option("inferSchema", "false").csv(path))
+    return raw.toDF(*[c.replace("\ufeff", "").strip() for c in raw.columns])
