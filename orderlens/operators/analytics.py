@@ -156,9 +156,13 @@ def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFr
 
 
 def review_response_times(reviews: DataFrame) -> DataFrame:
-    """Per review score: reviews, answered reviews and mean hours to answer."""
-    hours = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"),
-                             F.col("review_answer_timestamp")) / F.lit(3.6e9)
+    """Per review score: reviews, answered reviews and mean hours to answer.
+
+    The wall-clock difference of two zone-less times is taken as an interval,
+    so daylight-saving changes of the session's time zone never enter it.
+    """
+    elapsed = F.col("review_answer_timestamp") - F.col("review_creation_date")
+    hours = elapsed.cast("interval second").cast("decimal(30,6)").cast("double") / 3600
     return reviews.groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count("review_answer_timestamp").alias("answered"),

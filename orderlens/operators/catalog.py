@@ -55,7 +55,7 @@ def crawl_category_roots(crawl: DataFrame) -> DataFrame:
 
 def crawl_time(ts: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS +hhmm' as the UTC wall-clock time, without zone."""
-    local = F.try_to_timestamp(F.substring(ts, 1, 19), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    local = F.substring(ts, 1, 19).try_cast("timestamp_ntz")
     offset = F.regexp_extract(ts, r"\s([+-])(\d{2})(\d{2})\s*$", 0)
     sign = F.when(F.regexp_extract(ts, r"\s([+-])\d{4}\s*$", 1) == "-", -1).otherwise(1)
     minutes = (F.regexp_extract(ts, r"\s[+-](\d{2})\d{2}\s*$", 1).try_cast("int") * 60

@@ -1,4 +1,8 @@
-"""Shared fixtures: one local Spark session and the test-data folders."""
+"""Shared fixtures: one local Spark session and the test-data folders.
+
+The session runs in a time zone with daylight-saving changes, so every result
+is checked not to depend on the session time zone.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +28,7 @@ def spark(scratch):
                .appName("orderlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.session.timeZone", "America/Sao_Paulo")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
                .config("spark.driver.memory", "8g")
