@@ -13,11 +13,11 @@ from orderlens.streaming import orders as jobs
 
 @pytest.fixture(scope="module")
 def landing(spark, sf0001):
-    """The orders table split into four arriving files, plus the same rows again late."""
+    """The orders table split into four arriving batches by a hash of the order id."""
     base = tempfile.mkdtemp(prefix="stream-")
-    orders = read_table(spark, sf0001, "shop_orders").withColumn("_n", F.monotonically_increasing_id())
-    parts = orders.repartitionByRange(4, "_n").withColumn("_p", F.spark_partition_id()).cache()
-    batches = [parts.where(F.col("_p") == i).drop("_n", "_p") for i in range(4)]
+    orders = read_table(spark, sf0001, "shop_orders")
+    parts = orders.withColumn("_p", F.pmod(F.hash("order_id"), F.lit(4)))
+    batches = [parts.where(F.col("_p") == i).drop("_p") for i in range(4)]
     return base, batches, read_table(spark, sf0001, "shop_orders")
 
 
