@@ -1,7 +1,8 @@
 """Saving and loading named tables in a database of the session catalog.
 
 Each table is written as Parquet to ``<root>/<database>.db/<table>`` and
-registered in the catalog under ``<database>.<table>``.  Writes replace the
+registered in the catalog under ``<database>.<table>``; the root is on the
+shared storage the session names in ``spark.checkpoint.dir``.  Writes replace the
 table whole, so rerunning a job after a stop leaves no leftovers.  The explicit
 path keeps a rewrite working from a new session even when the catalog does not
 remember the table, and lets a reader fall back to the files.
@@ -30,6 +31,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """Root folder for saved tables: ``warehouse`` under the shared checkpoint folder.
+
+    Falls back to the session's warehouse folder when no checkpoint folder is
+    configured.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return f"{shared.rstrip('/')}/warehouse"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database of Parquet tables under one root folder."""
@@ -40,8 +53,8 @@ class Warehouse:
 
     @classmethod
     def of(cls, spark: SparkSession, database: str = DEFAULT_DATABASE) -> Warehouse:
-        """The warehouse of the session: its warehouse folder and ``database``."""
-        return cls(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), database)
+        """The warehouse of the session for ``database``, rooted at ``warehouse_root``."""
+        return cls(spark, warehouse_root(spark), database)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{self.database}.db/{table}"
@@ -50,7 +63,8 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def create_database(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        location = f"{self.root}/{self.database}.db"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
 
     def save(self, df: DataFrame, table: str) -> DataFrame:
         """Replace ``table`` whole with the rows of ``df`` and return the saved table."""
