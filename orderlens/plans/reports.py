@@ -9,7 +9,6 @@ table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.operators import analytics, catalog, marts, metrics, quality, risk, training
 from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines, order_lines_from_sources
@@ -352,5 +351,3 @@ def payment_installments_summary(spark: SparkSession, folder: str) -> DataFrame:
 def category_delay_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_delay_drift(order_data(spark, folder).fact)
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -94,6 +94,3 @@ class Warehouse:
         if self.spark.catalog.tableExists(f"{self.database}.{table}"):
             return self.spark.table(self.qualified(table))
         return self.spark.read.parquet(self.path(table))
-
-    def with_session(self, spark: SparkSession) -> Warehouse:
-        return Warehouse(spark, self.root, self.database)
