@@ -35,6 +35,16 @@ def with_split(fact: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
             .withColumn("is_train", F.col("bucket") < TRAIN_BUCKETS))
 
 
+def random_row_split(fact: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """Alternative split: each line on its own, about 80/20 from a seeded random draw.
+
+    Lines of one order can land on both sides, and the draw depends on how the
+    input is partitioned; prefer ``with_split`` unless a row-level split is
+    wanted.
+    """
+    return fact.withColumn("is_train", F.rand(seed) < TRAIN_BUCKETS / 100)
+
+
 def train_test_split(fact: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return with_split(fact, seed).select("order_id", "product_id", "bucket", "is_train")
 

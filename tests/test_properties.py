@@ -45,3 +45,10 @@ def test_results_do_not_depend_on_partitioning(fact):
     one = sorted(marts.category_revenue(fact.repartition(1)).collect())
     many = sorted(marts.category_revenue(fact.repartition(13, "seller_id")).collect())
     assert one == many
+
+
+def test_row_split_covers_every_line_once(fact):
+    split = training.random_row_split(fact)
+    assert split.count() == fact.count()
+    share = split.where("is_train").count() / split.count()
+    assert 0.6 < share < 0.95
