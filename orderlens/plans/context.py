@@ -1,9 +1,11 @@
 """Shared inputs of the marketplace reports for one session and data folder.
 
-Reports over the same folder share the typed raw tables, the order-line fact
-and the model frame.  The fact and the model frame are persisted (memory, then
-disk) on first use, so a session that runs many reports builds them once; a
-lost executor only recomputes its lost partitions from the lineage.
+Reports over the same folder share the typed raw tables, the order-line fact,
+the model frame and the predictions.  Each is materialized once on first use
+with ``checkpoint()`` into the session's shared checkpoint folder, which cuts
+its lineage: later reports read the checkpointed rows, and a lost executor
+costs a re-read of files rather than a rebuild from the raw tables.  Without
+a checkpoint folder the rows are persisted in memory and on local disk.
 """
 
 from __future__ import annotations
@@ -39,15 +41,20 @@ class OrderData:
     def wide(self) -> DataFrame:
         return wide_order_lines(self.market)
 
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        if _has_checkpoint_dir(self.spark):
+            return df.checkpoint(eager=True)
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def fact(self) -> DataFrame:
         """The order-line fact: cleaned lines with the derived columns."""
-        return add_features(order_lines_from_sources(self.market)).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(add_features(order_lines_from_sources(self.market)))
 
     @cached_property
     def frame(self) -> DataFrame:
         """Fact lines with split, training statistics, inputs, label and weight."""
-        return model_frame(self.fact).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._materialize(model_frame(self.fact))
 
     @cached_property
     def stand_in(self) -> DataFrame:
@@ -62,7 +69,7 @@ class OrderData:
     def predictions(self, kind: str) -> DataFrame:
         """Test-line predictions of the ``kind`` model, persisted for its several consumers."""
         if kind not in self._predictions:
-            self._predictions[kind] = score(self.model(kind), self.frame).persist(StorageLevel.MEMORY_AND_DISK)
+            self._predictions[kind] = self._materialize(score(self.model(kind), self.frame))
         return self._predictions[kind]
 
     @cached_property
@@ -74,6 +81,13 @@ _lock = threading.Lock()
 _cache: dict[tuple[int, str], OrderData] = {}
 
 
+def _has_checkpoint_dir(spark: SparkSession) -> bool:
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
 def _stopped(spark: SparkSession) -> bool:
     try:
         return spark.sparkContext._jsc.sc().isStopped()
