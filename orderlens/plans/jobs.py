@@ -1,7 +1,7 @@
 """Whole batch jobs: the descriptive refresh and the gold refresh with models.
 
 Both jobs read the eight raw tables by name with fixed types, build the
-order-line fact once (persisted) and write their tables into the warehouse
+order-line fact once (checkpointed into the shared folder) and write their tables into the warehouse
 database, each replaced whole, so rerunning a job after a stop rewrites every
 table with no leftovers.  Each returns one row per output with its row count,
 counted from the saved tables in a single job.
