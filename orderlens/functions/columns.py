@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # cents, so the sum is exact and does not depend on partitioning or order.
 MONEY = "decimal(18,2)"
 
-# A plain decimal number: optional sign, digits, optional point and digits.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# A plain decimal number: optional sign, digits, then optionally a point and digits.
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def col(c: str | Column) -> Column:
@@ -69,7 +69,7 @@ def bands(value: Column, limits: Sequence[tuple[float, str]], otherwise: str, *,
 
 
 # An integral value written as a plain decimal number: digits with an optional all-zero fraction.
-WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0*)?$"
+WHOLE_NUMBER = r"^([+-]?[0-9]+)(\.0+)?$"
 
 
 def plain_number(c: str | Column, to_type: str) -> Column:
@@ -82,7 +82,8 @@ def plain_number(c: str | Column, to_type: str) -> Column:
     text = F.trim(col(c))
     if to_type in ("int", "bigint", "smallint", "tinyint"):
         return F.when(text.rlike(WHOLE_NUMBER), F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast(to_type))
-    return F.when(text.rlike(PLAIN_NUMBER), text.try_cast(to_type))
+    value = text.try_cast(to_type)
+    return F.when(text.rlike(PLAIN_NUMBER) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def split_bucket(key: str | Column, seed: int = 42, buckets: int = 100) -> Column:

@@ -485,12 +485,13 @@ WHERE order_delivered_customer_date IS NOT NULL
 GROUP BY s.seller_state
 """
 
-_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_WHOLE = r"^([+-]?[0-9]+)(\.0*)?$"
+_NUM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_WHOLE = r"^([+-]?[0-9]+)(\.0+)?$"
 
 
 def _as_double(c: str) -> str:
-    return f"CASE WHEN regexp_matches(trim({c}), '{_NUM}') THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}"
+    return (f"CASE WHEN regexp_matches(trim({c}), '{_NUM}') AND NOT isinf(TRY_CAST(trim({c}) AS DOUBLE)) "
+            f"THEN TRY_CAST(trim({c}) AS DOUBLE) END AS {c}")
 
 
 def _as_int(c: str) -> str:

@@ -54,7 +54,9 @@ def monthly_item_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     ``items`` may be a stream; ``orders`` is the static order table.  Each
     (order_id, order_item_id) counts once; lines count when
     0 < price < 10000 and freight is present; items of unknown orders are
-    ignored.
+    ignored.  Every micro-batch joins against the static side, so for a large
+    order history pass a table bucketed by order_id: its scan then already has
+    the join's partitioning and only the batch's item lines are shuffled.
     """
     lines = (items.dropDuplicates(["order_id", "order_item_id"])
              .where(valid_price(F.col("price")) & F.col("freight_value").isNotNull()))

@@ -11,14 +11,17 @@ from orderlens.sources.catalog import LISTING_COLUMNS, scan_crawl_catalog, scan_
 def test_listing_numbers_parse_only_plain_decimals(spark):
     rows = [("a1", "t", "i", "u", " 4.3 ", "1,234", "N/A", "0.00", "12", "True", None),
             ("a2", "t", "i", "u", "0.0", "12.0", "", "19.99", "12.5", "False", "50+"),
-            ("a3", "t", "i", "u", "-1.", "99999999999", "+3.50", ".5", "7", "True", "")]
+            ("a3", "t", "i", "u", "-1.", "99999999999", "+3.50", ".5", "7", "True", ""),
+            ("a4", "t", "i", "u", "1" + "0" * 400, "-0", "1e5", "-2.0", "7.00", "True", "")]
     raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in LISTING_COLUMNS))
     got = [r.asDict() for r in scan_listing_catalog(raw).orderBy("asin").collect()]
+    assert (got[3]["stars"], got[3]["reviews"], got[3]["price"], got[3]["listPrice"], got[3]["category_id"]) == \
+        (None, 0, None, -2.0, 7)
     assert (got[0]["stars"], got[0]["reviews"], got[0]["price"], got[0]["listPrice"], got[0]["category_id"]) == \
         (4.3, None, None, 0.0, 12)
     assert (got[1]["reviews"], got[1]["price"], got[1]["category_id"], got[1]["boughtInLastMonth"]) == \
         (12, None, None, "50+")
-    assert (got[2]["stars"], got[2]["reviews"], got[2]["price"], got[2]["listPrice"]) == (-1.0, None, 3.5, 0.5)
+    assert (got[2]["stars"], got[2]["reviews"], got[2]["price"], got[2]["listPrice"]) == (None, None, 3.5, None)
 
 
 def test_listing_reports(spark):
