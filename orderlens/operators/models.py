@@ -2,16 +2,16 @@
 
 Both models are MLlib pipelines (vector assembly then a classifier) trained on
 training lines with delayed lines weighted five times; they score the test
-lines into the seven-column prediction table.  Training data is persisted for
-the many passes tree learning makes, and long learner lineages are
-checkpointed into the session's checkpoint folder when one is set.
+lines into the seven-column prediction table.  The learners cache their binned
+training rows for the many passes tree learning makes, and long learner
+lineages are checkpointed into the session's checkpoint folder when one is
+set.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -62,19 +62,20 @@ def assemble_features(output: str = "features") -> VectorAssembler:
 
 
 def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
-    """Fit the assembler and classifier on the training lines of a model frame."""
+    """Fit the assembler and classifier on the training lines of a model frame.
+
+    The learners cache their own binned copy of the training rows, so the
+    rows are not cached again here; the frame itself is expected to be
+    materialized (checkpointed) already.
+    """
     training = (frame.where("is_train")
                 .select(*MODEL_INPUTS, F.col(LABEL).cast("double").alias(LABEL), WEIGHT)
                 .na.drop(subset=[*MODEL_INPUTS, LABEL]))
-    training = training.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pipeline = Pipeline(stages=[
-            assemble_features(),
-            classifier(settings, _has_checkpoint_dir(frame.sparkSession)),
-        ])
-        return pipeline.fit(training)
-    finally:
-        training.unpersist()
+    pipeline = Pipeline(stages=[
+        assemble_features(),
+        classifier(settings, _has_checkpoint_dir(frame.sparkSession)),
+    ])
+    return pipeline.fit(training)
 
 
 def train_gbt(frame: DataFrame) -> PipelineModel:
