@@ -9,6 +9,7 @@ from orderlens.sources.catalog import LISTING_COLUMNS, scan_crawl_catalog, scan_
 
 
 def test_listing_numbers_parse_only_plain_decimals(spark):
+    # Listing rows made up for the test.
     rows = [("a1", "t", "i", "u", " 4.3 ", "1,234", "N/A", "0.00", "12", "True", None),
             ("a2", "t", "i", "u", "0.0", "12.0", "", "19.99", "12.5", "False", "50+"),
             ("a3", "t", "i", "u", "-1.", "99999999999", "+3.50", ".5", "7", "True", ""),
@@ -49,6 +50,7 @@ def crawl_row(uid, ts, pid, tree, retail, disc, brand, spec, rating="No rating a
 
 
 def test_crawl_reports(spark):
+    # Crawl rows made up for the test.
     spec = '{"product_specification"=>[{"key"=>"Color", "value"=>"Red"}, {"key"=>"Size", "value"=>"M"}]}'
     rows = [crawl_row("u1", "2016-03-25 22:59:23 +0000", "P1", '["A >> B >> C"]', "100", "80", " Acme ", spec),
             crawl_row("u2", "2016-03-26 10:00:00 +0000", "P1", '["A >> B >> C"]', "100", "90", "ACME", spec),

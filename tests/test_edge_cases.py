@@ -11,6 +11,7 @@ from orderlens.operators.order_lines import (
     bad_line_quarantine, clean_order_lines, order_lines_from_sources, wide_order_lines)
 from orderlens.sources.marketplace import SCHEMAS, Marketplace, conform
 
+# Orders, items and the small tables below are made up for the test.
 ORDERS = [
     ("o1", "c1", "2018-01-07 23:30:00", "2018-01-08 00:10:00", "2018-01-15 08:00:00", "2018-01-15 00:00:00"),
     ("o2", "c2", "2018-02-01 10:00:00", "2018-02-05 09:00:00", "2018-02-10 12:00:00", "2018-02-20 00:00:00"),
