@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.operators.training import LABEL, MODEL_INPUTS, WEIGHT, predictions_table
+from orderlens.sources.warehouse import has_checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -49,13 +50,6 @@ def classifier(settings: TreeSettings, checkpoint: bool):
     raise ValueError(f"unknown model kind {settings.kind!r}; expected 'gbt' or 'rf'")
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def assemble_features(output: str = "features") -> VectorAssembler:
     """Pack the fourteen inputs, unscaled and in order, into one vector column."""
     return VectorAssembler(inputCols=MODEL_INPUTS, outputCol=output)
@@ -73,7 +67,7 @@ def train(frame: DataFrame, settings: TreeSettings = GBT) -> PipelineModel:
                 .na.drop(subset=[*MODEL_INPUTS, LABEL]))
     pipeline = Pipeline(stages=[
         assemble_features(),
-        classifier(settings, _has_checkpoint_dir(frame.sparkSession)),
+        classifier(settings, has_checkpoint_dir(frame.sparkSession)),
     ])
     return pipeline.fit(training)
 

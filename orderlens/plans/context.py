@@ -22,11 +22,11 @@ from orderlens.operators.models import SETTINGS, score, train
 from orderlens.operators.order_lines import order_lines_from_sources, wide_order_lines
 from orderlens.operators.training import model_frame, stand_in_predictions
 from orderlens.sources.marketplace import Marketplace, load_marketplace
-from orderlens.sources.warehouse import Warehouse
+from orderlens.sources.warehouse import Warehouse, has_checkpoint_dir
 
 
 class OrderData:
-    """Lazily built, persisted inputs for reports over one data folder."""
+    """Inputs for reports over one data folder, each built and materialized on first use."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -42,7 +42,7 @@ class OrderData:
         return wide_order_lines(self.market)
 
     def _materialize(self, df: DataFrame) -> DataFrame:
-        if _has_checkpoint_dir(self.spark):
+        if has_checkpoint_dir(self.spark):
             return df.checkpoint(eager=True)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -67,7 +67,7 @@ class OrderData:
         return self._models[kind]
 
     def predictions(self, kind: str) -> DataFrame:
-        """Test-line predictions of the ``kind`` model, persisted for its several consumers."""
+        """Test-line predictions of the ``kind`` model, materialized for their several consumers."""
         if kind not in self._predictions:
             self._predictions[kind] = self._materialize(score(self.model(kind), self.frame))
         return self._predictions[kind]
@@ -81,13 +81,6 @@ _lock = threading.Lock()
 _cache: dict[tuple[int, str], OrderData] = {}
 
 
-def _has_checkpoint_dir(spark: SparkSession) -> bool:
-    try:
-        return bool(spark.sparkContext.getCheckpointDir())
-    except Exception:
-        return False
-
-
 def _stopped(spark: SparkSession) -> bool:
     try:
         return spark.sparkContext._jsc.sc().isStopped()

@@ -19,6 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 DEFAULT_DATABASE = "ecommerce_db"
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    """Whether the session has a checkpoint folder for ``checkpoint()`` and learners."""
+    try:
+        return bool(spark.sparkContext.getCheckpointDir())
+    except Exception:
+        return False
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for tables and checkpoints.
 
