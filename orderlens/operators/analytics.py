@@ -223,14 +223,25 @@ def weekly_on_time_rolling(fact: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Per person across all their customer ids: orders, lines, revenue and activity span."""
-    people = customers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
-    return (fact.join(people, "customer_id", "inner").groupBy("customer_unique_id").agg(
+    """Per person across all their customer ids: orders, lines, revenue and activity span.
+
+    Lines are first reduced to one row per customer id (each order has one
+    customer id, so distinct orders add up), then joined to the people, so
+    no customer id with very many lines reaches the join.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
-        money_sum(revenue()).alias("revenue"),
+        F.sum(money(revenue())).alias("revenue"),
         F.min(PURCHASE).alias("first_purchase"),
-        F.max(PURCHASE).alias("last_purchase")))
+        F.max(PURCHASE).alias("last_purchase"))
+    people = customers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
+    return (per_customer.join(people, "customer_id", "inner").groupBy("customer_unique_id").agg(
+        F.sum("orders").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.sum("revenue").cast("double").alias("revenue"),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase")))
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
@@ -261,13 +272,22 @@ def review_word_counts(reviews: DataFrame, n: int = TOP_WORDS) -> DataFrame:
 
 
 def delivery_time_estimate_error(fact: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Per seller state: delivered lines, mean days early (negative when late) and late lines."""
+    """Per seller state: delivered lines, mean days early (negative when late) and late lines.
+
+    Delivered lines are reduced to one row per seller before the seller
+    states are joined, so a seller with a large share of all lines never
+    reaches the join with more than one row.
+    """
+    per_seller = (fact.where(F.col(DELIVERED).isNotNull()).groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(calendar_days(DELIVERED, "order_estimated_delivery_date")).alias("error_days"),
+        F.count(calendar_days(DELIVERED, "order_estimated_delivery_date")).alias("dated"),
+        F.count_if(F.col("is_delayed") == 1).alias("late")))
     states = sellers.select("seller_id", "seller_state").dropDuplicates(["seller_id"])
-    delivered = fact.where(F.col(DELIVERED).isNotNull()).join(states, "seller_id", "left")
-    return delivered.groupBy("seller_state").agg(
-        F.count(F.lit(1)).alias("delivered_lines"),
-        F.avg(calendar_days(DELIVERED, "order_estimated_delivery_date")).alias("avg_error_days"),
-        F.count_if(F.col("is_delayed") == 1).alias("late_lines"))
+    return (per_seller.join(states, "seller_id", "left").groupBy("seller_state").agg(
+        F.sum("lines").alias("delivered_lines"),
+        (F.sum("error_days") / F.sum("dated")).cast("double").alias("avg_error_days"),
+        F.sum("late").alias("late_lines")))
 
 
 def freight_share_by_state(fact: DataFrame) -> DataFrame:
