@@ -82,14 +82,16 @@ def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
 def delay_model_gbt(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree predictions, saved as ``delay_predictions_gbt`` and published as ``delay_predictions``."""
     data = order_data(spark, folder)
-    saved = publish_predictions(data, "gbt")
+    publish_predictions(data, "gbt")
     data.warehouse.save(data.predictions("gbt"), "delay_predictions")
-    return saved
+    return data.predictions("gbt")
 
 
 def delay_model_rf(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest predictions, saved as ``delay_predictions_rf``."""
-    return publish_predictions(order_data(spark, folder), "rf")
+    data = order_data(spark, folder)
+    publish_predictions(data, "rf")
+    return data.predictions("rf")
 
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Report jobs over a folder of marketplace tables.
 
 Each function takes a session and the folder holding the raw tables and
-returns a DataFrame.  Reports marked as published tables are saved to the
-warehouse database (replacing the table whole) and answered from the saved
-table.
+returns a DataFrame.  Published reports are first saved to the warehouse
+database, replacing the table whole; they return the rows they computed, so
+a concurrent job rewriting the same shared table cannot change the answer.
+The saved-table seller report answers from the saved table by design.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
 
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
-    return order_data(spark, folder).warehouse.save(df, table)
+    order_data(spark, folder).warehouse.save(df, table)
+    return df
 
 
 # Order lines ---------------------------------------------------------------
@@ -95,8 +97,7 @@ def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    saved = _publish(spark, folder, marts.monthly_sales(order_data(spark, folder).fact), "monthly_sales")
-    return saved.orderBy("year", "month")
+    return _publish(spark, folder, marts.monthly_sales(order_data(spark, folder).fact), "monthly_sales")
 
 
 def state_sales(spark: SparkSession, folder: str) -> DataFrame:
