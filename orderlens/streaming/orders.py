@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.columns import calendar_days, money, revenue
 from orderlens.operators.order_lines import valid_price
+from orderlens.sources.warehouse import Warehouse
 
 ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
                  "order_delivered_carrier_date", "order_delivered_customer_date",
@@ -55,8 +56,9 @@ def monthly_item_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     (order_id, order_item_id) counts once; lines count when
     0 < price < 10000 and freight is present; items of unknown orders are
     ignored.  Every micro-batch joins against the static side, so for a large
-    order history pass a table bucketed by order_id: its scan then already has
-    the join's partitioning and only the batch's item lines are shuffled.
+    order history pass the table from ``bucketed_order_lookup``: its scan
+    already has the join's partitioning and only the batch's item lines are
+    shuffled.
     """
     lines = (items.dropDuplicates(["order_id", "order_item_id"])
              .where(valid_price(F.col("price")) & F.col("freight_value").isNotNull()))
@@ -67,6 +69,24 @@ def monthly_item_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(money(revenue())).alias("revenue_dec")))
 
 
+ORDER_LOOKUP_BUCKETS = 64
+
+
+def bucketed_order_lookup(orders: DataFrame, warehouse: Warehouse, table: str = "order_purchase_lookup",
+                          buckets: int = ORDER_LOOKUP_BUCKETS) -> DataFrame:
+    """Save each order's purchase time as a table bucketed and sorted by order_id.
+
+    A stream-static join re-reads its static side in every micro-batch; a
+    bucketed scan already carries the join's partitioning, so only the
+    batch's item lines are shuffled, never the order history.
+    """
+    warehouse.create_database()
+    lookup = orders.select("order_id", "order_purchase_timestamp").dropDuplicates(["order_id"])
+    (lookup.write.mode("overwrite").format("parquet").option("path", warehouse.path(table))
+     .bucketBy(buckets, "order_id").sortBy("order_id").saveAsTable(f"{warehouse.database}.{table}"))
+    return warehouse.spark.table(warehouse.qualified(table))
+
+
 def _finish(df: DataFrame) -> DataFrame:
     return df.select("year", "month", "lines", F.col("revenue_dec").cast("double").alias("revenue"))
 

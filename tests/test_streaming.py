@@ -74,3 +74,19 @@ def test_monthly_revenue_counts_each_line_once(spark, sf0001):
     batch = jobs._finish(jobs.monthly_item_revenue(items, orders))
     want = {(r.year, r.month): (r.lines, r.revenue) for r in batch.collect()}
     assert got == want
+
+
+def test_bucketed_lookup_spares_the_order_history_a_shuffle(spark, sf0001):
+    from orderlens.sources.warehouse import Warehouse
+    orders = read_table(spark, sf0001, "shop_orders")
+    lookup = jobs.bucketed_order_lookup(orders, Warehouse.of(spark, "stream_test_db"), "lookup", buckets=8)
+    items = read_table(spark, sf0001, "shop_order_items")
+    with_broadcast_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = items.join(lookup, "order_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert joined.count() == items.join(orders.select("order_id").distinct(), "order_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcast_off)
