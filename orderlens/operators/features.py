@@ -8,20 +8,29 @@ evaluated in one projection.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import bands, calendar_days, col, flag
 
-# Rating bands by review score, highest first: (lowest score, label).
-RATING_BANDS = [(4.5, "Excellent"), (4.0, "Good"), (3.0, "Average")]
-RATING_OTHERWISE = "Low"
-# Price bands, lowest first: (price below, label).
-PRICE_BANDS = [(50.0, "Budget"), (200.0, "Mid")]
-PRICE_OTHERWISE = "Premium"
-HIGH_FREIGHT_RATIO = 0.2   # freight_ratio above this is high
-HIGH_PRICE = 200.0         # price above this is high
-SLOW_PROCESSING_DAYS = 3   # approval more than this many days after purchase is slow
+@dataclass(frozen=True)
+class FeatureRules:
+    """Bands and thresholds of the derived columns."""
+
+    # Rating bands by review score, highest first: (lowest score, label).
+    rating_bands: tuple[tuple[float, str], ...] = ((4.5, "Excellent"), (4.0, "Good"), (3.0, "Average"))
+    rating_otherwise: str = "Low"
+    # Price bands, lowest first: (price below, label).
+    price_bands: tuple[tuple[float, str], ...] = ((50.0, "Budget"), (200.0, "Mid"))
+    price_otherwise: str = "Premium"
+    high_freight_ratio: float = 0.2   # freight_ratio above this is high
+    high_price: float = 200.0         # price above this is high
+    slow_processing_days: int = 3     # approval more than this many days after purchase is slow
+
+
+RULES = FeatureRules()
 
 # Day counts and ratios that become 0 when null, after every column is derived.
 ZERO_FILLED = ["delivery_days", "processing_days", "estimated_days", "delivery_pressure", "freight_ratio"]
@@ -39,14 +48,14 @@ FACT_COLUMNS = [
 PURCHASE = "order_purchase_timestamp"
 
 
-def rating_category(score: str | Column = "review_score") -> Column:
+def rating_category(score: str | Column = "review_score", rules: FeatureRules = RULES) -> Column:
     """Excellent from 4.5, Good from 4, Average from 3, otherwise (null included) Low."""
-    return bands(col(score), RATING_BANDS, RATING_OTHERWISE, at_least=True)
+    return bands(col(score), rules.rating_bands, rules.rating_otherwise, at_least=True)
 
 
-def price_bucket(price: str | Column = "price") -> Column:
+def price_bucket(price: str | Column = "price", rules: FeatureRules = RULES) -> Column:
     """Budget below 50, Mid below 200, otherwise (null included) Premium."""
-    return bands(col(price), PRICE_BANDS, PRICE_OTHERWISE, at_least=False)
+    return bands(col(price), rules.price_bands, rules.price_otherwise, at_least=False)
 
 
 def order_month(ts: str | Column = PURCHASE) -> Column:
@@ -80,17 +89,17 @@ def freight_ratio() -> Column:
     return F.when(F.col("price") > 0, F.col("freight_value") / F.col("price")).otherwise(F.lit(0.0))
 
 
-def high_freight_flag() -> Column:
-    return flag(freight_ratio() > HIGH_FREIGHT_RATIO)
+def high_freight_flag(rules: FeatureRules = RULES) -> Column:
+    return flag(freight_ratio() > rules.high_freight_ratio)
 
 
-def high_price_flag() -> Column:
+def high_price_flag(rules: FeatureRules = RULES) -> Column:
     """Above 200; a price of exactly 200 is Premium but not flagged."""
-    return flag(F.col("price") > HIGH_PRICE)
+    return flag(F.col("price") > rules.high_price)
 
 
-def slow_processing_flag() -> Column:
-    return flag(processing_days() > SLOW_PROCESSING_DAYS)
+def slow_processing_flag(rules: FeatureRules = RULES) -> Column:
+    return flag(processing_days() > rules.slow_processing_days)
 
 
 def is_delayed() -> Column:
@@ -98,14 +107,16 @@ def is_delayed() -> Column:
     return flag(F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
 
 
-# Derived columns in the order they are added.
-FEATURES = {
-    "rating_category": rating_category, "price_bucket": price_bucket, "order_month": order_month,
-    "order_dayofweek": order_dayofweek, "delivery_days": delivery_days, "processing_days": processing_days,
-    "estimated_days": estimated_days, "delivery_pressure": delivery_pressure, "freight_ratio": freight_ratio,
-    "high_freight_flag": high_freight_flag, "high_price_flag": high_price_flag,
-    "slow_processing_flag": slow_processing_flag, "is_delayed": is_delayed,
-}
+def derived_columns(rules: FeatureRules = RULES) -> dict[str, Column]:
+    """The thirteen derived columns, in the order they are added."""
+    return {
+        "rating_category": rating_category(rules=rules), "price_bucket": price_bucket(rules=rules),
+        "order_month": order_month(), "order_dayofweek": order_dayofweek(), "delivery_days": delivery_days(),
+        "processing_days": processing_days(), "estimated_days": estimated_days(),
+        "delivery_pressure": delivery_pressure(), "freight_ratio": freight_ratio(),
+        "high_freight_flag": high_freight_flag(rules), "high_price_flag": high_price_flag(rules),
+        "slow_processing_flag": slow_processing_flag(rules), "is_delayed": is_delayed(),
+    }
 
 
 def fill_feature_nulls(lines: DataFrame) -> DataFrame:
@@ -114,7 +125,7 @@ def fill_feature_nulls(lines: DataFrame) -> DataFrame:
                               for c in ZERO_FILLED})
 
 
-def add_features(lines: DataFrame) -> DataFrame:
+def add_features(lines: DataFrame, rules: FeatureRules = RULES) -> DataFrame:
     """Add the thirteen derived columns to cleaned order lines.
 
     Day counts are calendar-date differences from the purchase time.
@@ -123,5 +134,5 @@ def add_features(lines: DataFrame) -> DataFrame:
     the label compares timestamps, so a delivery at 08:00 on the due date is
     late against a midnight estimate and an undelivered order is on time.
     """
-    derived = lines.withColumns({name: build() for name, build in FEATURES.items()})
+    derived = lines.withColumns(derived_columns(rules))
     return fill_feature_nulls(derived).select(*FACT_COLUMNS)

@@ -20,15 +20,27 @@ becomes ``Unknown``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import nulls_last
 from orderlens.sources.marketplace import Marketplace
 
-UNKNOWN_CATEGORY = "Unknown"
-PRICE_RANGE = (0.0, 10000.0)   # exclusive bounds of a valid item price
-SCORE_RANGE = (1, 5)           # inclusive bounds of a valid review score
+@dataclass(frozen=True)
+class CleaningRules:
+    """Bounds and labels of the cleaning rules."""
+
+    price_low: float = 0.0          # a valid item price is above this ...
+    price_high: float = 10000.0     # ... and below this (both exclusive)
+    score_low: int = 1              # a valid review score is at least this ...
+    score_high: int = 5             # ... and at most this (both inclusive)
+    unknown_category: str = "Unknown"
+
+
+CLEANING = CleaningRules()
+UNKNOWN_CATEGORY = CLEANING.unknown_category
 
 # Tie-break of the one-row-per-(order_id, product_id) rule, in priority order.
 KEEP_ORDER = ("order_item_id", "seller_id", "price", "freight_value",
@@ -46,15 +58,14 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_purchase_timestamp", "order_a
                  "order_delivered_customer_date", "order_estimated_delivery_date"]
 
 
-def valid_price(price: Column) -> Column:
-    """0 < price < 10000; null and NaN fail (NaN sorts above every number)."""
-    lo, hi = PRICE_RANGE
-    return (price > lo) & (price < hi)
+def valid_price(price: Column, rules: CleaningRules = CLEANING) -> Column:
+    """0 < price < 10000 by default; null and NaN fail (NaN sorts above every number)."""
+    return (price > rules.price_low) & (price < rules.price_high)
 
 
-def valid_score(score: Column) -> Column:
-    lo, hi = SCORE_RANGE
-    return score.between(lo, hi)
+def valid_score(score: Column, rules: CleaningRules = CLEANING) -> Column:
+    """1 <= score <= 5 by default; null fails."""
+    return score.between(rules.score_low, rules.score_high)
 
 
 def product_dimension(m: Marketplace) -> DataFrame:
@@ -127,14 +138,14 @@ def cast_measures(wide: DataFrame) -> DataFrame:
     return wide.withColumns({c: F.col(c).try_cast("double") for c in ("price", "freight_value", "review_score")})
 
 
-def filter_price(lines: DataFrame) -> DataFrame:
+def filter_price(lines: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """Keep 0 < price < 10000; null and NaN prices drop."""
-    return lines.where(valid_price(F.col("price")))
+    return lines.where(valid_price(F.col("price"), rules))
 
 
-def filter_review_score(lines: DataFrame) -> DataFrame:
+def filter_review_score(lines: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """Keep review scores from 1 to 5; null scores (orders without a review) drop."""
-    return lines.where(valid_score(F.col("review_score")))
+    return lines.where(valid_score(F.col("review_score"), rules))
 
 
 def dedup_order_product(lines: DataFrame) -> DataFrame:
@@ -144,16 +155,16 @@ def dedup_order_product(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
-def fill_unknown_category(lines: DataFrame) -> DataFrame:
+def fill_unknown_category(lines: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """A null English category, missing or untranslated, becomes ``Unknown``."""
     return lines.withColumn("product_category_name_english",
-                            F.coalesce("product_category_name_english", F.lit(UNKNOWN_CATEGORY)))
+                            F.coalesce("product_category_name_english", F.lit(rules.unknown_category)))
 
 
-def clean_order_lines(wide: DataFrame) -> DataFrame:
+def clean_order_lines(wide: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """Apply the cleaning rules to an already joined wide relation, in order."""
-    return (wide.transform(cast_measures).transform(filter_price).transform(filter_review_score)
-            .transform(dedup_order_product).transform(fill_unknown_category))
+    return (wide.transform(cast_measures).transform(filter_price, rules).transform(filter_review_score, rules)
+            .transform(dedup_order_product).transform(fill_unknown_category, rules))
 
 
 def _first_per(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -169,7 +180,7 @@ def _first_per(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best).select(*keys, "_best.v.*")
 
 
-def order_lines_from_sources(m: Marketplace) -> DataFrame:
+def order_lines_from_sources(m: Marketplace, rules: CleaningRules = CLEANING) -> DataFrame:
     """Clean order lines built without the join fan-out.
 
     Equal, row for row, to ``clean_order_lines(wide_order_lines(m))``: because
@@ -181,14 +192,14 @@ def order_lines_from_sources(m: Marketplace) -> DataFrame:
     execution splitting any key that still dominates a partition.
     """
     items = (m.items.select("order_id", "product_id", "order_item_id", "seller_id", "price", "freight_value")
-             .where(valid_price(F.col("price"))))
+             .where(valid_price(F.col("price"), rules)))
     first_item = _first_per(items, ["order_id", "product_id"],
                             ["order_item_id", "seller_id", "price", "freight_value"])
     first_payment = _first_per(m.payments.select("order_id", "payment_sequential", "payment_type"),
                                ["order_id"], ["payment_sequential", "payment_type"])
     first_review = _first_per(
         m.reviews.select("order_id", "review_id", F.col("review_score").cast("double").alias("review_score"))
-        .where(valid_score(F.col("review_score"))),
+        .where(valid_score(F.col("review_score"), rules)),
         ["order_id"], ["review_id", "review_score"])
     orders = m.orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
     lines = (first_item
@@ -198,22 +209,22 @@ def order_lines_from_sources(m: Marketplace) -> DataFrame:
              .transform(lambda df: join_customers(df, m.customers))
              .transform(lambda df: join_products(df, product_dimension(m)))
              .transform(lambda df: join_sellers(df, m.sellers)))
-    return fill_unknown_category(lines).select(*WIDE_COLUMNS)
+    return fill_unknown_category(lines, rules).select(*WIDE_COLUMNS)
 
 
-def quarantine_reason() -> Column:
+def quarantine_reason(rules: CleaningRules = CLEANING) -> Column:
     """The first cleaning rule a wide line breaks, or null when it passes."""
     price, score = F.col("price").cast("double"), F.col("review_score").cast("double")
     return (F.when(price.isNull(), "null_price")
-            .when(~valid_price(price), "bad_price")
+            .when(~valid_price(price, rules), "bad_price")
             .when(score.isNull(), "null_score")
-            .when(~valid_score(score), "bad_score"))
+            .when(~valid_score(score, rules), "bad_score"))
 
 
-def bad_line_quarantine(wide: DataFrame) -> DataFrame:
+def bad_line_quarantine(wide: DataFrame, rules: CleaningRules = CLEANING) -> DataFrame:
     """Wide lines rejected by the price or score rule, each with its reason."""
     return (wide.select("order_id", "order_item_id", "product_id", "seller_id",
                         F.col("price").cast("double").alias("price"),
                         F.col("review_score").cast("double").alias("review_score"),
-                        quarantine_reason().alias("reason"))
+                        quarantine_reason(rules).alias("reason"))
             .where(F.col("reason").isNotNull()))

@@ -165,3 +165,13 @@ def test_unseen_keys_get_zero_statistics(fact):
 def test_quarantine_reasons(market):
     reasons = [r.reason for r in bad_line_quarantine(wide_order_lines(market)).collect()]
     assert sorted(reasons) == sorted(["null_price"] * 2 + ["bad_price"] * 4 + ["null_score"] + ["bad_score"])
+
+
+def test_rules_are_parameters(market):
+    from orderlens.operators.features import FeatureRules
+    from orderlens.operators.order_lines import CleaningRules
+    strict = order_lines_from_sources(market, CleaningRules(price_high=200.0, unknown_category="n/a"))
+    got = {(r.order_id, r.product_id): r.product_category_name_english for r in strict.collect()}
+    assert got == {("o1", "p1"): "books", ("o2", "p1"): "books", ("o5", "p9"): "n/a"}
+    flagged = add_features(order_lines_from_sources(market), FeatureRules(high_price=100.0))
+    assert {r.product_id for r in flagged.where("high_price_flag = 1").collect()} == {"p2", "p3"}
