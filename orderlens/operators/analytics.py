@@ -1,7 +1,7 @@
 """Further marketplace analyses: sellers, customers, delivery, payments and reviews.
 
 All are built from built-in aggregates, joins and windows.  Windows are only
-used where their partitions are bounded (per seller and day, per week), and
+used where their partitions are bounded (per seller and hour, per week), and
 per-key statistics rely on partial aggregation before each shuffle so that a
 seller or product holding a large share of all lines never lands whole in
 one task.
@@ -174,30 +174,31 @@ def seller_delay_rate_asof(fact: DataFrame) -> DataFrame:
 
     A point-in-time join computed as two-level prefix sums: line counts are
     first reduced to one row per (seller, purchase time); running totals are
-    taken within each (seller, purchase day) and offset by the running totals
-    of earlier days.  No window ever holds more than one seller-day of times
-    or one seller's days, so a seller with a large share of all lines is
-    still spread over many tasks.
+    taken within each (seller, purchase hour) and offset by the running
+    totals of the seller's earlier hours.  A window holds at most one
+    seller-hour of distinct times, or one row per hour of one seller's
+    history, so a seller with a large share of all lines is still spread over
+    many tasks.
     """
-    ts, day = F.col(PURCHASE), F.to_date(PURCHASE)
+    ts = F.col(PURCHASE)
     per_time = (fact.groupBy("seller_id", PURCHASE)
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("is_delayed").alias("d"))
-                .withColumn("day", day))
-    earlier_today = Window.partitionBy("seller_id", "day").orderBy(ts) \
+                .withColumn("hour", F.date_trunc("hour", PURCHASE)))
+    earlier_in_hour = Window.partitionBy("seller_id", "hour").orderBy(ts) \
         .rowsBetween(Window.unboundedPreceding, -1)
     within = per_time.select(
-        "seller_id", PURCHASE, "day",
-        F.coalesce(F.sum("n").over(earlier_today), F.lit(0)).alias("n_day"),
-        F.coalesce(F.sum("d").over(earlier_today), F.lit(0)).alias("d_day"))
-    earlier_days = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (per_time.groupBy("seller_id", "day").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
-            .select("seller_id", "day",
-                    F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("n_before"),
-                    F.coalesce(F.sum("d").over(earlier_days), F.lit(0)).alias("d_before")))
-    prior = within.join(days, ["seller_id", "day"]).select(
+        "seller_id", PURCHASE, "hour",
+        F.coalesce(F.sum("n").over(earlier_in_hour), F.lit(0)).alias("n_hour"),
+        F.coalesce(F.sum("d").over(earlier_in_hour), F.lit(0)).alias("d_hour"))
+    earlier_hours = Window.partitionBy("seller_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (per_time.groupBy("seller_id", "hour").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+             .select("seller_id", "hour",
+                     F.coalesce(F.sum("n").over(earlier_hours), F.lit(0)).alias("n_before"),
+                     F.coalesce(F.sum("d").over(earlier_hours), F.lit(0)).alias("d_before")))
+    prior = within.join(hours, ["seller_id", "hour"]).select(
         "seller_id", PURCHASE,
-        (F.col("n_day") + F.col("n_before")).alias("prior_lines"),
-        (F.col("d_day") + F.col("d_before")).alias("prior_delayed"))
+        (F.col("n_hour") + F.col("n_before")).alias("prior_lines"),
+        (F.col("d_hour") + F.col("d_before")).alias("prior_delayed"))
     return (fact.select("order_id", "product_id", "seller_id", PURCHASE)
             .join(prior, ["seller_id", PURCHASE], "left")
             .select("order_id", "product_id", "seller_id",
