@@ -13,11 +13,13 @@ rows:
 * monthly item revenue keeps one row per purchase month current, counting
   each item line once; late lines update the month they belong to.
 
-Deduplication keeps every key seen in the state store, because late rows may
-arrive weeks after later purchases and no watermark can bound them.  For long
-histories use the RocksDB state store provider
+By default deduplication keeps every key seen in the state store, because
+late rows may arrive weeks after later purchases and must still be kept.  For
+long histories use the RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
-local disk with checkpointed changelogs instead of executor memory.
+local disk with checkpointed changelogs instead of executor memory.  Where a
+lateness bound is acceptable, ``late_bound`` adds an event-time watermark so
+the state forgets old keys.
 """
 
 from __future__ import annotations
@@ -35,16 +37,31 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_status", "order_purchase_time
                  "order_estimated_delivery_date"]
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
+def _once_per_order(rows: DataFrame, late_bound: str | None) -> DataFrame:
+    """Drop repeated order ids; keep every id forever unless ``late_bound`` is given.
+
+    With ``late_bound`` (for example ``"90 days"``) an event-time watermark on
+    the purchase time lets the state forget ids older than the bound, and rows
+    arriving later than the bound are dropped.
+    """
+    if late_bound is None:
+        return rows.dropDuplicates(["order_id"])
+    # Watermarks need a zoned timestamp; the bound is coarse, so the session zone does not matter.
+    event = rows.withColumn("_event_time", F.col("order_purchase_timestamp").cast("timestamp"))
+    return (event.withWatermark("_event_time", late_bound)
+            .dropDuplicatesWithinWatermark(["order_id"]).drop("_event_time"))
+
+
+def distinct_orders(orders: DataFrame, late_bound: str | None = None) -> DataFrame:
     """Each order once, its columns unchanged; repeats are dropped wherever they arrive."""
-    return orders.select(*ORDER_COLUMNS).dropDuplicates(["order_id"])
+    return _once_per_order(orders.select(*ORDER_COLUMNS), late_bound)
 
 
-def late_delivery_alerts(orders: DataFrame) -> DataFrame:
+def late_delivery_alerts(orders: DataFrame, late_bound: str | None = None) -> DataFrame:
     """One alert per order delivered after its promised date, with days late by calendar date."""
     delivered, promised = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     late = orders.where(delivered.isNotNull() & promised.isNotNull() & (delivered > promised))
-    return (late.dropDuplicates(["order_id"])
+    return (_once_per_order(late, late_bound)
             .select("order_id", "customer_id", "order_status",
                     calendar_days(promised, delivered).alias("days_late")))
 
@@ -92,17 +109,17 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def start_order_ingest(orders: DataFrame, bronze_path: str, checkpoint: str, *,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
     """Append each arriving order once to the bronze Parquet table at ``bronze_path``."""
-    writer = (distinct_orders(orders).writeStream.format("parquet").outputMode("append")
+    writer = (distinct_orders(orders, late_bound).writeStream.format("parquet").outputMode("append")
               .option("path", bronze_path).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_late_delivery_alerts(orders: DataFrame, alerts_path: str, checkpoint: str, *,
-                               available_now: bool = True) -> StreamingQuery:
+                               available_now: bool = True, late_bound: str | None = None) -> StreamingQuery:
     """Append one alert per late order to the Parquet table at ``alerts_path``."""
-    writer = (late_delivery_alerts(orders).writeStream.format("parquet").outputMode("append")
+    writer = (late_delivery_alerts(orders, late_bound).writeStream.format("parquet").outputMode("append")
               .option("path", alerts_path).option("checkpointLocation", checkpoint))
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
