@@ -340,3 +340,24 @@ def category_delay_drift(fact: DataFrame) -> DataFrame:
                .agg(F.count(F.lit(1)).alias("lines"), F.avg("is_delayed").cast("double").alias("delay_rate")))
     prior = Window.partitionBy(CATEGORY).orderBy("year", "month")
     return monthly.withColumn("change", F.col("delay_rate") - F.lag("delay_rate").over(prior))
+
+
+def shipping_limit_breaches(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per seller: item lines, lines handed to the carrier, and those handed over after their shipping limit.
+
+    Item lines count once per (order_id, order_item_id) and are matched to
+    their order (each order once); lines of unknown orders drop.  A line is
+    handed over when its order has a carrier date, and breached when that
+    date is later than the line's shipping limit.  The join runs before the
+    per-seller aggregation on order_id, which no seller dominates.
+    """
+    lines = items.select("order_id", "order_item_id", "seller_id", "shipping_limit_date") \
+        .dropDuplicates(["order_id", "order_item_id"])
+    handoff = orders.select("order_id", "order_delivered_carrier_date").dropDuplicates(["order_id"])
+    carrier = F.col("order_delivered_carrier_date")
+    per_seller = lines.join(handoff, "order_id", "inner").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(carrier).alias("handed_lines"),
+        F.count_if(carrier > F.col("shipping_limit_date")).alias("breached_lines"))
+    return per_seller.withColumn(
+        "breach_rate", F.try_divide(F.col("breached_lines").cast("double"), F.col("handed_lines")))

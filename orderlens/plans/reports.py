@@ -352,3 +352,7 @@ def payment_installments_summary(spark: SparkSession, folder: str) -> DataFrame:
 def category_delay_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.category_delay_drift(order_data(spark, folder).fact)
 
+
+def shipping_limit_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return analytics.shipping_limit_breaches(m.orders, m.items)

@@ -622,3 +622,15 @@ FROM (SELECT product_category_name_english, CAST(year(order_purchase_timestamp)
              avg(is_delayed) AS delay_rate
       FROM {_FACT} GROUP BY 1, 2, 3) m
 """
+
+SHIPPING_LIMIT_BREACHES_SQL = """
+SELECT seller_id, count(*) AS lines, count(order_delivered_carrier_date) AS handed_lines,
+       count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date) AS breached_lines,
+       CASE WHEN count(order_delivered_carrier_date) > 0
+            THEN count(*) FILTER (WHERE order_delivered_carrier_date > shipping_limit_date)
+                 / count(order_delivered_carrier_date) END AS breach_rate
+FROM (SELECT DISTINCT ON (order_id, order_item_id) order_id, order_item_id, seller_id, shipping_limit_date
+      FROM shop_order_items) i
+JOIN (SELECT DISTINCT order_id, order_delivered_carrier_date FROM shop_orders) o ON i.order_id = o.order_id
+GROUP BY seller_id
+"""

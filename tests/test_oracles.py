@@ -88,6 +88,7 @@ CASES = {
         ("freight_share_by_state", "freight_share_by_state", "FREIGHT_SHARE_BY_STATE_SQL"),
         ("payment_installments_summary", "payment_installments_summary", "PAYMENT_INSTALLMENTS_SUMMARY_SQL"),
         ("category_delay_drift", "category_delay_drift", "CATEGORY_DELAY_DRIFT_SQL"),
+        ("shipping_limit_breaches", "shipping_limit_breaches", "SHIPPING_LIMIT_BREACHES_SQL"),
     ]
 }
 CASES["descriptive_report"] = (jobs.descriptive_report, reports_sql.DESCRIPTIVE_REPORT_SQL)
