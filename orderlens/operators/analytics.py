@@ -256,19 +256,19 @@ def order_status_funnel(orders: DataFrame) -> DataFrame:
 def review_word_counts(reviews: DataFrame, n: int = TOP_WORDS) -> DataFrame:
     """The ``n`` most frequent lower-cased words of review messages, ties by word.
 
-    Each message yields (word, 1, 0) per appearance and (word, 0, 1) per
-    distinct word, exploded once and summed in one aggregation with a partial
-    step before the shuffle.
+    Words are extracted once per message and lower-cased one by one.  Counts
+    are first combined per (word, message), map-side within each message's
+    task, and then per word, so a very common word or a very long message
+    never moves more than one row per message and word.
     """
-    words = F.transform(F.regexp_extract_all("review_comment_message", F.lit(WORD), 0), lambda w: F.lower(w))
-    tallies = F.concat(
-        F.transform(words, lambda w: F.struct(w.alias("word"), F.lit(1).alias("o"), F.lit(0).alias("r"))),
-        F.transform(F.array_distinct(words),
-                    lambda w: F.struct(w.alias("word"), F.lit(0).alias("o"), F.lit(1).alias("r"))))
-    exploded = (reviews.where(F.col("review_comment_message").isNotNull())
-                .select(F.explode(tallies).alias("t")).select("t.*"))
-    counts = exploded.groupBy("word").agg(F.sum("o").cast("bigint").alias("occurrences"),
-                                          F.sum("r").cast("bigint").alias("reviews"))
+    messages = reviews.where(F.col("review_comment_message").isNotNull()).select(
+        F.monotonically_increasing_id().alias("message"), "review_comment_message")
+    words = messages.select(
+        "message", F.explode(F.regexp_extract_all("review_comment_message", F.lit(WORD), 0)).alias("word"))
+    per_message = (words.groupBy(F.lower("word").alias("word"), "message")
+                   .agg(F.count(F.lit(1)).alias("times")))
+    counts = per_message.groupBy("word").agg(F.sum("times").alias("occurrences"),
+                                             F.count(F.lit(1)).alias("reviews"))
     return counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(n)
 
 
