@@ -11,7 +11,6 @@ a checkpoint folder the rows are persisted in memory and on local disk.
 from __future__ import annotations
 
 import threading
-from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -31,12 +30,19 @@ class OrderData:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._models: dict[str, PipelineModel] = {}
-        self._predictions: dict[str, DataFrame] = {}
+        self._built: dict[str, object] = {}
+        self._lock = threading.RLock()
 
-    @cached_property
+    def _once(self, name: str, build):
+        """Build a shared input once, even when several threads ask for it together."""
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = build()
+            return self._built[name]
+
+    @property
     def market(self) -> Marketplace:
-        return load_marketplace(self.spark, self.folder)
+        return self._once("market", lambda: load_marketplace(self.spark, self.folder))
 
     def wide(self) -> DataFrame:
         return wide_order_lines(self.market)
@@ -46,33 +52,30 @@ class OrderData:
             return df.checkpoint(eager=True)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
-    @cached_property
+    @property
     def fact(self) -> DataFrame:
         """The order-line fact: cleaned lines with the derived columns."""
-        return self._materialize(add_features(order_lines_from_sources(self.market)))
+        return self._once("fact", lambda: self._materialize(add_features(order_lines_from_sources(self.market))))
 
-    @cached_property
+    @property
     def frame(self) -> DataFrame:
         """Fact lines with split, training statistics, inputs, label and weight."""
-        return self._materialize(model_frame(self.fact))
+        return self._once("frame", lambda: self._materialize(model_frame(self.fact)))
 
-    @cached_property
+    @property
     def stand_in(self) -> DataFrame:
-        return stand_in_predictions(self.frame)
+        return self._once("stand_in", lambda: stand_in_predictions(self.frame))
 
     def model(self, kind: str) -> PipelineModel:
         """The fitted delay model of ``kind`` ('gbt' or 'rf'), trained once per session and folder."""
-        if kind not in self._models:
-            self._models[kind] = train(self.frame, SETTINGS[kind])
-        return self._models[kind]
+        return self._once(f"model:{kind}", lambda: train(self.frame, SETTINGS[kind]))
 
     def predictions(self, kind: str) -> DataFrame:
         """Test-line predictions of the ``kind`` model, materialized for their several consumers."""
-        if kind not in self._predictions:
-            self._predictions[kind] = self._materialize(score(self.model(kind), self.frame))
-        return self._predictions[kind]
+        return self._once(f"predictions:{kind}",
+                          lambda: self._materialize(score(self.model(kind), self.frame)))
 
-    @cached_property
+    @property
     def warehouse(self) -> Warehouse:
         return Warehouse.of(self.spark)
 

@@ -52,3 +52,13 @@ def test_row_split_covers_every_line_once(fact):
     assert split.count() == fact.count()
     share = split.where("is_train").count() / split.count()
     assert 0.6 < share < 0.95
+
+
+def test_shared_inputs_are_built_once_across_threads(spark, sf0001):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from orderlens.plans.context import OrderData
+    data = OrderData(spark, sf0001)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        facts = list(pool.map(lambda _: data.fact, range(4)))
+    assert all(f is facts[0] for f in facts)
