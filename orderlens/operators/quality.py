@@ -26,17 +26,20 @@ def quality_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def _missing(rows: DataFrame, key: str, table: DataFrame, table_key: str | None = None) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` matches no row of ``table`` (null keys included)."""
-    keys = table.select(F.col(table_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return rows.join(keys, key, "left_anti")
+def _missing(rows: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` matches no row of ``table`` (null keys included).
+
+    An anti-join only asks whether a match exists, so the referenced keys need
+    no de-duplication (and no extra shuffle) first.
+    """
+    return rows.join(table.select(key), key, "left_anti")
 
 
 def reference_gaps(m: Marketplace) -> DataFrame:
     """Broken references between the raw tables, one row per check.
 
-    Each check is an anti-join against the distinct keys of the referenced
-    table; all seven counts are returned, 0 where nothing fails.
+    Each check is an anti-join against the keys of the referenced table; all
+    seven counts are returned, 0 where nothing fails.
     """
     orders = m.orders.select("order_id", "customer_id")
     checks = [
