@@ -73,9 +73,14 @@ def category_month_rollup(fact: DataFrame) -> DataFrame:
 
 
 def _orders_with_people(orders: DataFrame, customers: DataFrame, how: str) -> DataFrame:
+    """Orders with the person behind each customer id.
+
+    Repeated order rows are kept: every consumer counts distinct ids or takes
+    minima and maxima, which copies do not change, so no de-duplicating
+    shuffle is spent on them.
+    """
     people = customers.select("customer_id", "customer_unique_id").dropDuplicates(["customer_id"])
-    return (orders.select("order_id", "customer_id", PURCHASE).dropDuplicates(["order_id"])
-            .join(people, "customer_id", how))
+    return orders.select("order_id", "customer_id", PURCHASE).join(people, "customer_id", how)
 
 
 def distinct_customers_by_month(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def repeated_row_counts(m: Marketplace) -> DataFrame:
 
 def untranslated_categories(m: Marketplace, lines: DataFrame) -> DataFrame:
     """Category names with no exact translation, with product and cleaned-line counts."""
-    names = m.translation.select("product_category_name").distinct()
+    names = m.translation.select("product_category_name")
     products = (m.products.where(F.col("product_category_name").isNotNull())
                 .join(names, "product_category_name", "left_anti")
                 .groupBy("product_category_name").agg(F.count(F.lit(1)).alias("products")))
