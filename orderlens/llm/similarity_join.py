@@ -115,8 +115,8 @@ def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int,
     named = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = saved(_grams(texts.join(named, "id", "left_semi"), width))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
-    return saved(left.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-                 .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
+    return (left.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
+            .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,13 +138,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = placed.groupBy("gram").agg(F.min("id").alias("least"), F.count("*").alias("held")).where("held > 1")
     buckets = saved(placed.join(shared.select("gram", "least"), "gram"))
     near_least = buckets.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = _similar(near_least, alone, texts, width, percent)
+    links = saved(_similar(near_least, alone, texts, width, percent))
 
-    # What is still unconnected inside a bucket: everything outside its largest component against the rest.
-    known = connected_components(links)
+    # Documents linked to the same smaller one are connected.  Inside a bucket, only documents outside
+    # its largest such component still have to be compared, with all that are not in theirs.
+    known = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
     own = F.coalesce("component", "id")
-    members = saved(buckets.join(known.withColumnRenamed("node", "id"), "id", "left")
-                    .select("gram", "id", "n", own.alias("component")))
+    members = buckets.join(known, "id", "left").select("gram", "id", "n", own.alias("component"))
     largest = (members.groupBy("gram", "component").agg(F.count("*").alias("held")).groupBy("gram")
                .agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("parts"))
                .where("parts > 1").select("gram", "largest"))
