@@ -71,12 +71,12 @@ def attach_train_stats(split: DataFrame) -> DataFrame:
     """Attach training statistics to split lines and build the model inputs.
 
     Keeps ``seller_id`` and the category so predictions can be reported by
-    them.  The statistics are small per-key tables; the optimizer broadcasts
-    them when their measured size allows and shuffles otherwise.  Unseen keys
+    them.  The category statistics are broadcast: the translation lookup bounds their
+    rows.  Those of sellers are left to the optimizer.  Unseen keys
     and any null or NaN input become 0.
     """
     joined = (split.join(seller_train_stats(split), "seller_id", "left")
-              .join(category_train_stats(split), CATEGORY, "left"))
+              .join(F.broadcast(category_train_stats(split)), CATEGORY, "left"))
     rows = joined.select("order_id", "product_id", "seller_id", CATEGORY, "is_train",
                          *[F.col(c).cast("double").alias(c) for c in MODEL_INPUTS],
                          F.coalesce(F.col(LABEL), F.lit(0)).alias(LABEL))

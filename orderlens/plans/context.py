@@ -1,18 +1,17 @@
 """Shared inputs of the marketplace reports for one session and data folder.
 
 Reports over the same folder share the typed raw tables, the order-line fact,
-the model frame and the predictions.  Each is materialized once on first use
-with ``checkpoint()`` into the session's shared checkpoint folder, which cuts
-its lineage: later reports read the checkpointed rows, and a lost executor
-costs a re-read of files rather than a rebuild from the raw tables.  Without
-a checkpoint folder the rows are persisted in memory and on local disk.
+the model frame and the predictions.  Each is saved once on first use
+as Parquet in the folder that the cluster shares: later reports read only the
+columns and rows they need, and a lost executor costs a re-read of files
+rather than a rebuild from the raw tables.  When files of the raw tables
+change, everything is built anew.
 """
 
 from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +20,8 @@ from orderlens.operators.models import SETTINGS, score, train
 from orderlens.operators.order_lines import order_lines_from_sources, wide_order_lines
 from orderlens.operators.training import model_frame, stand_in_predictions
 from orderlens.sources.marketplace import Marketplace, load_marketplace
-from orderlens.sources.warehouse import Warehouse, has_checkpoint_dir
+from orderlens.sources.scratch import saved
+from orderlens.sources.warehouse import Warehouse
 
 
 class OrderData:
@@ -47,20 +47,15 @@ class OrderData:
     def wide(self) -> DataFrame:
         return wide_order_lines(self.market)
 
-    def _materialize(self, df: DataFrame) -> DataFrame:
-        if has_checkpoint_dir(self.spark):
-            return df.checkpoint(eager=True)
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
-
     @property
     def fact(self) -> DataFrame:
         """The order-line fact: cleaned lines with the derived columns."""
-        return self._once("fact", lambda: self._materialize(add_features(order_lines_from_sources(self.market))))
+        return self._once("fact", lambda: saved(add_features(order_lines_from_sources(self.market))))
 
     @property
     def frame(self) -> DataFrame:
         """Fact lines with split, training statistics, inputs, label and weight."""
-        return self._once("frame", lambda: self._materialize(model_frame(self.fact)))
+        return self._once("frame", lambda: saved(model_frame(self.fact)))
 
     @property
     def stand_in(self) -> DataFrame:
@@ -73,7 +68,7 @@ class OrderData:
     def predictions(self, kind: str) -> DataFrame:
         """Test-line predictions of the ``kind`` model, materialized for their several consumers."""
         return self._once(f"predictions:{kind}",
-                          lambda: self._materialize(score(self.model(kind), self.frame)))
+                          lambda: saved(score(self.model(kind), self.frame)))
 
     @property
     def warehouse(self) -> Warehouse:
@@ -81,7 +76,7 @@ class OrderData:
 
 
 _lock = threading.Lock()
-_cache: dict[tuple[int, str], OrderData] = {}
+_cache: dict[tuple[int, str], tuple[OrderData, list]] = {}
 
 
 def _stopped(spark: SparkSession) -> bool:
@@ -91,11 +86,23 @@ def _stopped(spark: SparkSession) -> bool:
         return False
 
 
+def _file_state(spark: SparkSession, folder: str) -> list[tuple[str, int, int, int]]:
+    """Name, bytes, number of files and modification time of every table in ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = []
+    for status in store.listStatus(path):
+        size = store.getContentSummary(status.getPath())
+        state.append((status.getPath().getName(), size.getLength(), size.getFileCount(), status.getModificationTime()))
+    return sorted(state)
+
+
 def order_data(spark: SparkSession, folder: str) -> OrderData:
-    """The shared inputs for ``folder`` in this session, created on first use."""
-    key = (id(spark), folder.rstrip("/"))
+    """The shared inputs for ``folder`` in this session, built on first use and after its files change."""
+    key, state = (id(spark), folder.rstrip("/")), _file_state(spark, folder)
     with _lock:
-        data = _cache.get(key)
-        if data is None or data.spark is not spark or _stopped(spark):
-            data = _cache[key] = OrderData(spark, folder)
+        data, seen = _cache.get(key, (None, None))
+        if data is None or seen != state or data.spark is not spark or _stopped(spark):
+            data = OrderData(spark, folder)
+            _cache[key] = (data, state)
         return data

@@ -1,7 +1,7 @@
 """Whole batch jobs: the descriptive refresh and the gold refresh with models.
 
 Both jobs read the eight raw tables by name with fixed types, build the
-order-line fact once (checkpointed into the shared folder) and write their tables into the warehouse
+order-line fact once (saved in the shared folder) and write their tables into the warehouse
 database, each replaced whole, so rerunning a job after a stop rewrites every
 table with no leftovers.  Each returns one row per output with its row count,
 counted from the saved tables in a single job.
@@ -55,7 +55,7 @@ def publish_predictions(data: OrderData, kind: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tables to the fact, both delay models, predictions and eleven summaries (15 tables)."""
-    data = order_data(spark, folder)
+    data = OrderData(spark, folder)
     wh = data.warehouse
     wh.create_database()
     saved = {"order_lines": wh.save(data.fact, "order_lines")}
@@ -73,7 +73,7 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
     """No models: the fact, quality counts over the cleaned lines and five sales tables."""
     data = order_data(spark, folder)
-    outputs = {"quality_report": quality.quality_report(data.fact).cache()}
+    outputs = {"quality_report": data.warehouse.save(quality.quality_report(data.fact), "quality_report")}
     for name in DESCRIPTIVE_TABLES:
         outputs[name] = data.warehouse.save(SALES_TABLES[name](data.fact), name)
     return _row_counts(outputs, "report")
@@ -81,7 +81,7 @@ def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_model_gbt(spark: SparkSession, folder: str) -> DataFrame:
     """Boosted-tree predictions, saved as ``delay_predictions_gbt`` and published as ``delay_predictions``."""
-    data = order_data(spark, folder)
+    data = OrderData(spark, folder)
     publish_predictions(data, "gbt")
     data.warehouse.save(data.predictions("gbt"), "delay_predictions")
     return data.predictions("gbt")
@@ -89,7 +89,7 @@ def delay_model_gbt(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_model_rf(spark: SparkSession, folder: str) -> DataFrame:
     """Random-forest predictions, saved as ``delay_predictions_rf``."""
-    data = order_data(spark, folder)
+    data = OrderData(spark, folder)
     publish_predictions(data, "rf")
     return data.predictions("rf")
 

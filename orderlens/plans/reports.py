@@ -15,11 +15,14 @@ from orderlens.operators import analytics, catalog, marts, metrics, quality, ris
 from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines, order_lines_from_sources
 from orderlens.plans.context import order_data
 from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
+from orderlens.sources.scratch import saved
 
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
-    order_data(spark, folder).warehouse.save(df, table)
-    return df
+    """Compute ``df`` once, save it as ``table``, and return the computed rows."""
+    rows = saved(df)
+    order_data(spark, folder).warehouse.save(rows, table)
+    return rows
 
 
 # Order lines ---------------------------------------------------------------

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import bisect
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,8 +14,7 @@ from orderlens.plans import reports
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import data_root
-    return f"{data_root()}/{request.param}"
+    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
 
 
 def test_distinct_buyers_within_five_percent(spark, folder):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +13,7 @@ from orderlens.plans.context import order_data
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def fact(request, spark):
-    from conftest import data_root
-    return order_data(spark, f"{data_root()}/{request.param}").fact
+    return order_data(spark, f"{os.environ['TEST_DATA_DIR']}/{request.param}").fact
 
 
 def test_fact_key_is_unique(fact):

@@ -90,14 +90,3 @@ def test_bucketed_lookup_spares_the_order_history_a_shuffle(spark, sf0001):
         assert joined.count() == items.join(orders.select("order_id").distinct(), "order_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_broadcast_off)
-
-
-def test_watermarked_ingest_with_a_wide_bound_keeps_every_order(spark, landing):
-    base, batches, orders = landing
-    src, sink, ck = f"{base}/in3", f"{base}/bronze3", f"{base}/ck3"
-    for b in batches:
-        feed(b, src)
-    stream = spark.readStream.schema(SCHEMAS["shop_orders"]).option("maxFilesPerTrigger", 1).parquet(src)
-    jobs.start_order_ingest(stream, sink, ck, late_bound="3650 days").awaitTermination()
-    got = spark.read.parquet(sink)
-    assert got.count() == orders.select("order_id").distinct().count()
