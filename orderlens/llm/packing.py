@@ -29,7 +29,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 class _Pieces(dict):
     """Packed ids of each pre-token, from the tokenizer's own model."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
         super().__init__()
         self.model, self.limit = tokenizer.model, limit
 
@@ -43,14 +43,20 @@ class _Pieces(dict):
 class WordIds(dict):
     """Packed ids of each word, for tokenizers that drop white space; emptied when full, so memory stays bounded."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
         super().__init__()
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.pieces, self.limit = _Pieces(tokenizer), limit
+        self.plain = [piece for piece, _ in self.split(self.normalize("Ab.,"))] == ["ab", ".,"]
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
+        stem = word.rstrip(".,;:!?")
+        if self.plain and stem.isascii() and stem.isalpha():
+            # Such a tokenizer lower-cases plain words and splits them from what follows.
+            packed = self[word] = self.pieces[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
+            return packed
         packed = self[word] = b"".join([self.pieces[piece] for piece, _ in self.split(self.normalize(word))])
         return packed
 
