@@ -119,7 +119,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Strings of a frequent minimiser are spread over tasks by content; the sums below meet again by window.
     packed = _packed(texts.join(wanted, "id"), window).repartition("minimiser", "content")
     windows = saved(_windows(packed, window))
-    repeated = windows.groupBy("hash").agg(F.sum("copies").alias("held")).where("held > 1").select("hash")
+    # Saved, so that the join below shuffles both sides and can split a window that very many strings hold.
+    repeated = saved(windows.groupBy("hash").agg(F.sum("copies").alias("held")).where("held > 1").select("hash"))
     places = windows.join(repeated, "hash", "left_semi").groupBy("content").agg(F.collect_list("at").alias("places"))
     return (runs.join(places, "content")
             .select("id", F.transform("places", lambda at: F.struct(
