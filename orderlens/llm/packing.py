@@ -10,6 +10,8 @@ into sequences whose lengths are powers of two, which need no padding.
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -36,7 +38,7 @@ class _Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        packed = self[piece] = np.array([t.id for t in self.model.tokenize(piece)], np.uint32).tobytes()
+        packed = self[piece] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
         return packed
 
 
@@ -47,17 +49,26 @@ class WordIds(dict):
         super().__init__()
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.pieces, self.limit = _Pieces(tokenizer), limit
-        self.plain = [piece for piece, _ in self.split(self.normalize("Ab.,"))] == ["ab", ".,"]
+        self.letters, self.plain = self._plain_words()
+
+    def _plain_words(self) -> tuple[dict[int, str], re.Pattern]:
+        """What the tokenizer makes of each Latin letter, and a pattern of words that it takes letter by letter."""
+        alone = {c: self.split(self.normalize(c)) for c in map(chr, range(65, 0x180)) if c.isalpha()}
+        letters = {ord(c): parts[0][0] for c, parts in alone.items() if len(parts) == 1}
+        joined = "".join(map(chr, letters))
+        parts = [piece for piece, _ in self.split(self.normalize(joined + ".,"))]
+        # Letters must stay together and apart from the punctuation after them; otherwise no word is plain.
+        holds = parts == [joined.translate(letters), ".,"]
+        return letters, re.compile(f"([{joined}]+)([!-/:-@\\[-`{{-~]*)" if holds else "(?!)")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        stem = word.rstrip(".,;:!?")
-        if self.plain and stem.isascii() and stem.isalpha():
-            # Such a tokenizer lower-cases plain words and splits them from what follows.
-            packed = self[word] = self.pieces[stem.lower()] + (self[word[len(stem):]] if stem != word else b"")
-            return packed
-        packed = self[word] = b"".join([self.pieces[piece] for piece, _ in self.split(self.normalize(word))])
+        if plain := self.plain.fullmatch(word):
+            packed = self.pieces[plain[1].translate(self.letters)] + (self[plain[2]] if plain[2] else b"")
+        else:
+            packed = b"".join([self.pieces[piece] for piece, _ in self.split(self.normalize(word))])
+        self[word] = packed
         return packed
 
     def of(self, text: str) -> bytes:
