@@ -17,7 +17,7 @@ from orderlens.llm.chat_format import LAYOUTS, format_chats, read_chats
 from orderlens.llm.components import connected_components
 from orderlens.llm.licenses import known_licenses, license_findings
 from orderlens.llm.line_dedup import PerfectHash, without_shared_lines
-from orderlens.llm.packing import packed_sequences
+from orderlens.llm.packing import WordIds, packed_sequences
 from orderlens.llm.passages import without_repeated
 from orderlens.llm.pseudonyms import pseudonymised
 from orderlens.llm.repetition import longest_repeats, repetition_report, without_repetitive
@@ -212,3 +212,11 @@ def test_packing(docs, no_docs):
         assert own["offset"].tolist() == (lengths.cumsum() - lengths).tolist()
         assert lengths.sum() == 64 or lengths.sum().bit_count() == 1
     assert packed_sequences(no_docs, queries.tokenizer_file("word_bpe_49k.json")).count() == 0
+
+
+def test_word_ids_equal_the_tokenizer():
+    tokenizer = Tokenizer.from_buffer(queries.tokenizer_file("word_bpe_49k.json"))
+    # Made-up words: accents, capitals, contractions, combining marks, letters that change length in lower case.
+    text = "Éclair, GROẞE Straße### dog's DON'T naïve... e\u0301t\u00e9 \u0130stanbul Σας 12ab ab12 (x) \u01c5 a\u00a0b"
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(WordIds(tokenizer).of(text), np.uint32).tolist() == expected
