@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+# What a secret is assigned to, and the way to the value.
+ASSIGNED = r"""(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?"""
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": r"""(?:token|secret|password|passwd|key) ?[=:] ?["']?[A-Za-z0-9_+/-]{16,128}""",
+    "secret": ASSIGNED + "[A-Za-z0-9_+/-]{16}[A-Za-z0-9_+/.=~-]*(?<![.~])",
     "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
     "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
@@ -109,9 +111,16 @@ def _email(key: str, found: Column) -> Column:
 
 def _secret(key: str, found: Column) -> Column:
     """The name that the secret is assigned to, then a digest as long as the secret."""
-    value = F.regexp_extract(found, "[A-Za-z0-9_+/-]+$", 0)
-    digest = F.concat(_digest(key, F.lit("secret"), value), _digest(key, value))
-    return F.concat(F.left(found, F.length(found) - F.length(value)), F.substring(digest, F.lit(1), F.length(value)))
+    name = F.regexp_extract(found, "^" + ASSIGNED, 0)
+    size = F.length(found) - F.length(name)
+    value = F.right(found, size)
+
+    def chained(first: Column) -> Column:
+        """``first`` and digests made from it, so that a long value is read only once."""
+        more = F.transform(F.sequence(F.lit(1), F.ceil(size / 64).cast("int")), lambda i: _digest(key, first, i))
+        return F.substring(F.concat(first, F.array_join(more, "")), F.lit(1), size)
+
+    return F.concat(name, F.transform(F.array(_digest(key, F.lit("secret"), value)), chained)[0])
 
 
 def _number(key: str, found: Column) -> Column:

@@ -178,6 +178,18 @@ def test_pseudonyms(spark, docs):
     assert pseudonymised(docs, "k").columns == docs.columns
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Made-up secrets: names in any case, values longer than a digest, with dots and padding.
+    long = "".join(f"{x:08x}" for x in rng.integers(0, 2**32, 40))
+    values = {'TOKEN = "': "0123456789ABCDEF01", "API_KEY=": long, "Password: '": long[:129], '{"secret": "': long[:65],
+              "token=": f"{long[:20]}.{long[20:50]}.{long[50:90]}", "key: ": f"{long[:22]}=="}
+    frame = spark.createDataFrame([(i, f"{n}{v}. end") for i, (n, v) in enumerate(values.items())], "doc_id int, text string")
+    for r, (name, value) in zip(pseudonymised(frame, "k").orderBy("doc_id").collect(), values.items(), strict=True):
+        new = r.text.removeprefix(name).removesuffix(". end")
+        assert len(r.text) == len(name + value + ". end") and len(new) == len(value) and new.isalnum()
+        assert not any(value[i:i + 8] in new for i in range(len(value) - 7))
+
+
 def test_licenses(spark):
     mit = known_licenses(spark).where("license = 'MIT'").orderBy(F.length("text").desc()).first()["text"]
     rows = [(1, f"Copyright (c) 2020 Somebody\n\n{mit.upper()}"), (2, "prose\nreleased under the MIT licence\nprose"),
