@@ -21,23 +21,24 @@ K = 4
 def anchors(text: Column, k: int = K) -> Column:
     """Distinct 32-bit anchor hashes in the order of their first place in the text.
 
-    Texts of fewer than ``k`` pieces have one anchor, the hash of the whole
-    text; null and empty texts have none.
+    Short texts in which no run of pieces is an anchor have one, the hash of
+    the whole text; null and empty texts have none.
     """
     def of_pieces(hashes: Column) -> Column:
         def anchor(first: Column, i: Column) -> Column:
             rest = [F.get(hashes, i + j) for j in range(1, k)]
             inner = F.least(*rest[:-1]) if k > 3 else rest[0]
             return F.when((first <= inner) | (rest[-1] <= inner), F.hash(first, *rest))
-        last = F.size(hashes) - (k - 1)
-        return F.when(last < 1, F.array(F.hash(text))).otherwise(
-            F.transform(F.slice(hashes, F.lit(1), F.greatest(last, F.lit(0))), anchor))
+        last = F.greatest(F.size(hashes) - (k - 1), F.lit(0))
+        return F.array_except(F.transform(F.slice(hashes, F.lit(1), last), anchor), F.array(F.lit(None).cast("int")))
+
+    def or_whole(found: Column) -> Column:
+        return F.when(F.size(found) == 0, F.array(F.hash(text))).otherwise(found)
 
     hashes = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
-    # The one-element transform binds the hashes once for all the lambdas that read them.
-    found = F.element_at(F.transform(F.array(hashes), of_pieces), 1)
-    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(
-        F.array_except(found, F.array(F.lit(None).cast("int"))))
+    # The one-element transforms bind the hashes and anchors once for all that reads them.
+    found = F.transform(F.transform(F.array(hashes), of_pieces), or_whole)
+    return F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<int>")).otherwise(F.element_at(found, 1))
 
 
 def fingerprints(docs: DataFrame, text_col: str = "text", out: str = "anchors", k: int = K) -> DataFrame:

@@ -92,6 +92,13 @@ def test_fingerprints(docs):
     assert near[36] == 1 and near[15] < 0.1
 
 
+def test_every_short_text_has_its_own_fingerprint(spark):
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, n)) for n in (1, 3, 4, 5, 6) for _ in range(40)]
+    frame = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [tuple(r.anchors) for r in fingerprints(frame).collect()]
+    assert all(found) and len(set(found)) == len(set(texts))
+
+
 def test_tokens_equal_the_library_and_decode_back(docs, no_docs):
     ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
     plain: tiktoken.Encoding = byte_bpe._encoding(ranks, byte_bpe.PATTERN)
