@@ -6,6 +6,10 @@ get equal pseudonyms in every document, different values different ones, and
 a card number stays a valid one.  E-mail addresses and assigned secrets get
 keyed digests.  Numbers that fail their check (such as a card number's check
 digit) are left alone.  All expressions are Spark's own.
+
+Phone numbers are found in groups of 3, 3 and 4 digits, or in any grouping
+after a plus sign.  Dates are written year-month-day, or with day and month in
+either order before the year, which always has four digits.
 """
 
 from __future__ import annotations
@@ -18,14 +22,22 @@ from pyspark.sql import functions as F
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What a secret is assigned to, and the way to the value.
 ASSIGNED = r"""(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?"""
+IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
+YEAR, DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
+# Day and month in either order, with the same sign twice.
+DAY_FIRST = rf"(?<![\d./])(?:{'|'.join(f'{DAY}{sign}{DAY}{sign}{YEAR}' for sign in ('[.]', '/', '-'))})(?![\d/-]|\.\d)"
+# Country codes, and the zero that is only dialled inside the country.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
     "secret": ASSIGNED + "[A-Za-z0-9_+/-]{16}[A-Za-z0-9_+/.=~-]*(?<![.~])",
-    "ip": rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)",
-    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "ip": IP,
+    # An address or date after the number does not belong to it.
+    "phone": r"(?<![\d+])(?:(?:\+?1[ .-]?|\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+             rf"|\+[1-9](?:(?! (?:{IP}|{DAY_FIRST}|{YEAR}-\d\d-\d\d))[ .()/-]{{0,2}}\d){{7,14}})(?!\d)",
     "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "card": r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "date": rf"(?<![\d-]){YEAR}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])|{DAY_FIRST}",
 }
 
 
@@ -89,11 +101,40 @@ def _in_format(found: Column, digits: Column) -> Column:
         .otherwise(F.substring(found, i, F.lit(1)))), ""))[0]
 
 
-def _date(key: str, found: Column) -> Column:
-    day = F.date_diff(F.try_to_date(found, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date"))
+def _moved_day(key: str, date: Column) -> Column:
+    """Another date; null for null."""
+    day = F.date_diff(date, F.lit("1900-01-01").cast("date"))
     pair = _permuted(key, F.lit("date"), F.floor(day / 256) % 256, day % 256, (F.lit(256), F.lit(256)))
     moved = F.floor(day / 65536) * 65536 + pair["one"] * 256 + pair["two"]
-    return F.date_add(F.lit("1900-01-01").cast("date"), moved.cast("int")).cast("string")
+    return F.date_add(F.lit("1900-01-01").cast("date"), moved.cast("int"))
+
+
+def _date(key: str, found: Column) -> Column:
+    """Another date in the same format; null when there is no such date.
+
+    With slashes the month comes first, else the day, unless the numbers only
+    allow the other order.  Those dates are moved on until they allow it only
+    as well, so different dates never become the same text.
+    """
+    part = F.transform(F.split(found, "[./-]"), lambda x: x.cast("int"))
+    sign = F.regexp_extract(found, "[./-]", 0)
+    other = F.when(sign == "/", part[0] > 12).otherwise(part[1] > 12)
+    month_first = (sign == "/") != other
+    date = F.try_to_date(F.format_string("%04d-%02d-%02d", part[2], F.when(month_first, part[0]).otherwise(part[1]),
+                                         F.when(month_first, part[1]).otherwise(part[0])), "yyyy-MM-dd")
+    # A step ends the way with a chance of 3 in 5, so 64 are enough.
+    clear = F.aggregate(F.array(*map(F.lit, range(64))), _moved_day(key, date), lambda at, _: F.when(
+        other & (F.dayofmonth(at) <= 12), _moved_day(key, at)).otherwise(at))
+
+    def written(new: Column) -> Column:
+        def two(x: Column) -> Column:
+            return F.when(F.length(found) == 10, F.lpad(x.cast("string"), 2, "0")).otherwise(x.cast("string"))
+        day, month = two(F.dayofmonth(new)), two(F.month(new))
+        return F.concat(F.when(month_first, month).otherwise(day), sign, F.when(month_first, day).otherwise(month),
+                        sign, F.year(new).cast("string"))
+
+    return F.when(found.rlike(r"^\d{4}"), _moved_day(key, F.try_to_date(found, "yyyy-MM-dd")).cast("string")).otherwise(
+        F.transform(F.array(clear), written)[0])
 
 
 def _ip(key: str, found: Column) -> Column:
@@ -130,9 +171,12 @@ def _number(key: str, found: Column) -> Column:
         return found.rlike("^(?:" + PATTERNS[kind] + ")$")
 
     def of(digits: Column) -> Column:
-        local = F.greatest(F.length(digits) - 10, F.lit(0))
-        ten = F.concat(F.substring(digits, F.lit(1), local), _permuted_digits(key, "phone", F.right(digits, F.lit(10))))
-        return (F.when(whole("phone"), ten).when(whole("ssn"), _permuted_digits(key, "ssn", digits))
+        size = F.length(digits)
+        country = F.when(found.startswith("+"), F.length(_digits(F.regexp_extract(found, COUNTRY, 0)))).otherwise(
+            F.greatest(size - 10, F.lit(0)))
+        phone = F.transform(F.array(country), lambda n: F.concat(
+            F.left(digits, n), _permuted_digits(key, "phone", F.right(digits, size - n))))[0]
+        return (F.when(whole("phone"), phone).when(whole("ssn"), _permuted_digits(key, "ssn", digits))
                 .when(_luhn_sum(digits) % 10 == 0, _card(key, digits)).otherwise(digits))
 
     return (F.when(~found.rlike("^[+(0-9]"), _secret(key, found)).when(whole("ip"), _ip(key, found))

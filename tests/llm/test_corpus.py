@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow as pa
@@ -197,6 +199,29 @@ def test_secrets_are_replaced_whole(spark):
         assert not any(value[i:i + 8] in new for i in range(len(value) - 7))
 
 
+def test_phones_and_dates_keep_their_format(spark):
+    # Made-up phone numbers, the first three of them the same one.
+    phones = ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+33 6 12 34 56 78", "+49 30/123456-78",
+              "+353 1 234 5678", "+1 (017) 555-7713", "017-555-7713"]
+    days = [date(1980, 1, 1) + timedelta(x) for x in range(366)]
+    dates = ["1.5.1980", *[d.strftime(f) for d in days for f in ("%d.%m.%Y", "%m/%d/%Y", "%m-%d-%Y", "%d/%m/%Y")]]
+    rows = [*phones, *dict.fromkeys(dates), "31.02.1980", "1.2.3.4.1980"]
+    after = " 10.20.30.40 31.12.1980"
+    frame = spark.createDataFrame([(i, f"x {t}{after if t in phones else ''}") for i, t in enumerate(rows)], "i int, text string")
+    got = [r.text[2:] for r in pseudonymised(frame, "k").orderBy("i").collect()]
+    ends = {x[len(t):] for x, t in zip(got, phones, strict=False)}
+    assert len(ends) == 1 and re.fullmatch(r" [\d.]+ \d\d\.\d\d\.\d{4}", end := ends.pop()) and end != after
+    found = [x.removesuffix(end) for x in got[:len(phones)]]
+    assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) and a != b for a, b in zip(found, phones, strict=True))
+    assert {re.sub(r"[ +]", "", x.replace("(0)", "")) for x in found[:3]} == {found[1][1:]}
+    assert found[3].startswith("+33 ") and found[5].startswith("+353 ") and found[6].endswith(found[7][4:])
+    moved = dict(zip(rows[len(phones):-2], got[len(phones):-2], strict=True))
+    assert len({*moved.values()}) == len(moved) and got[-2:] == rows[-2:]
+    for old, new in moved.items():
+        assert old != new and re.fullmatch(r"\d\d?([./-])\d\d?\1\d{4}", new) and re.sub(r"\d", "", old) == re.sub(r"\d", "", new)
+        assert len(new) == 10 or old == "1.5.1980"
+
+
 def test_licenses(spark):
     mit = known_licenses(spark).where("license = 'MIT'").orderBy(F.length("text").desc()).first()["text"]
     rows = [(1, f"Copyright (c) 2020 Somebody\n\n{mit.upper()}"), (2, "prose\nreleased under the MIT licence\nprose"),
