@@ -1,4 +1,4 @@
-"""Public licence texts and the wording of short licence notices."""
+"""Short public licence texts and the wording of licence notices; long texts are in ``license_files``."""
 
 # How a notice starts, and what the licences are called after that.
 VERBS = ("Licensed under", "Released under", "Distributed under", "Published under", "Available under",
@@ -18,6 +18,9 @@ NAMES = {
     "CC0-1.0": ("CC0 1.0",),
 }
 
+# What ends the terms where advice on their use follows.
+END = "END OF TERMS AND CONDITIONS"
+
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
 THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,

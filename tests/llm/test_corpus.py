@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 from collections import Counter
 from datetime import date, timedelta
 
@@ -230,6 +231,23 @@ def test_licenses(spark):
     assert {tuple(r) for r in found.collect()} == {(1, "MIT", 0), (2, "MIT", 2)}
 
 
+def test_whole_license_files(spark):
+    known = [(r.license, r.text) for r in known_licenses(spark).where("length(text) > 600").collect()]
+    assert {n for n, _ in known} >= {"MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause",
+                                     "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"}
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-2-Clause": "BSD 2-Clause License",
+              "BSD-3-Clause": 'BSD 3-Clause "New" or "Revised" License'}
+    rows = list(known)
+    for name, text in known:
+        parts = [" ".join(part.split()) for part in text.replace("the copyright holder nor", "Somebody nor").split("\n\n")]
+        rows += [(name, "\n\n".join([titles[name], "Copyright (c) 2020, Somebody\nAll rights reserved.",
+                                     *[textwrap.fill(part, width) for part in parts]]))
+                 for width in range(50, 110, 3) if name in titles]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id int, text string")
+    found = license_findings(docs, known_licenses(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in found} == {i: name for i, (name, _) in enumerate(rows)}
+
+
 def test_perfect_hash():
     values = np.unique(rng.integers(0, 2**63, 5000).astype(np.uint64))
     assert sorted(PerfectHash(values).numbers(values)) == list(range(len(values)))
