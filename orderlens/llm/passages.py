@@ -3,9 +3,9 @@
 Neighbouring windows mostly share their minimiser, the smallest hash among
 the short word runs inside them, and equal windows always do.  So windows
 are handled in runs that share a minimiser.  A run whose minimiser occurs
-nowhere else holds no repeated window and is set aside early; the others
-travel as one packed string each to the bucket of their minimiser, where the
-windows are sorted and counted.
+nowhere else holds no repeated window and is set aside early.  Of the others,
+runs with equal words travel once, as one packed string, and their windows are
+counted by hash over the whole corpus, so no frequent minimiser fills one task.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def _packed(wanted: DataFrame, window: int) -> DataFrame:
 
 
 def _windows(packed: DataFrame, window: int) -> DataFrame:
-    """The windows of each packed string, sorted within it, with their number and first places."""
+    """The windows of each packed string: hash and first word, one row each."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
         for batch in batches:
