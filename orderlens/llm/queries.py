@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.byte_bpe import decode, encode
 from orderlens.llm.chat_format import format_chats, read_chats
+from orderlens.llm.collocations import collocations
 from orderlens.llm.licenses import known_licenses, license_findings
 from orderlens.llm.line_dedup import without_shared_lines
+from orderlens.llm.merkle import manifest
+from orderlens.llm.mixing import alternating_weights, mixed_documents
 from orderlens.llm.packing import packed_sequences
 from orderlens.llm.passages import without_repeated
 from orderlens.llm.pseudonyms import pseudonymised
 from orderlens.llm.repetition import repetition_report
 from orderlens.llm.similarity_join import similar_groups
 from orderlens.llm.syncmers import as_string, fingerprints, likeness
+from orderlens.sources.scratch import saved
 
 # Stands in for the secret that a deployment reads from its own store.
 EXAMPLE_KEY = "example key, not a secret"
@@ -109,3 +113,23 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     packed = packed_sequences(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
     return packed.select("doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that is half as large again as the corpus, by source weights of 5, 2 and 1."""
+    sizes = saved(spark.read.parquet(f"{folder}/documents.parquet").select(
+        "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).alias("words")))
+    mixed = mixed_documents(sizes, alternating_weights(sizes), F.col("words"), share=1.5)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def phrase_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language whose words hold together best."""
+    return collocations(spark.read.parquet(f"{folder}/documents.parquet").select("lang", "text"))
+
+
+def manifest_digests(rows: DataFrame) -> DataFrame:
+    """Manifest of documents with ``leaf`` and ``received``, and a digest of each proof's sibling nodes."""
+    return manifest(rows, received_col="received").select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.translate("proof", "* ", ""), 256).alias("proof_sha256"),
+        "folded_root", "verified")

@@ -76,8 +76,12 @@ class Block:
         return len(self.bounds) - 1
 
 
-def word_blocks(texts: pa.Array, lower: bool = False, rolling: Rolling | None = None) -> Iterator[Block]:
-    """The words of all ``texts``, in blocks of whole texts of about a megabyte; a null text has none."""
+def word_blocks(texts: pa.Array, lower: bool = False, rolling: Rolling | None = None,
+                letters: np.ndarray = LETTER) -> Iterator[Block]:
+    """The words of all ``texts``, in blocks of whole texts of about a megabyte; a null text has none.
+
+    ``letters`` tells for each byte whether it belongs to a word.
+    """
     rolling = rolling or Rolling()
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else []
@@ -87,7 +91,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, rolling: Rolling | None =
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
         own, cuts = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         own = LOWER[own] if lower else own
-        letter = LETTER[own]
+        letter = letters[own]
         inner = cuts[:-1][cuts[:-1] < len(own)]
         begins, stops = letter.copy(), letter.copy()
         begins[1:] &= ~letter[:-1]
