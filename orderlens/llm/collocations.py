@@ -5,10 +5,10 @@ padded with nulls where the sentence part ends.  A phrase occurs as often as
 windows begin with it, so only these longest windows are counted; a rollup
 over the window's columns then adds up all shorter phrases.
 
-Most windows are rare, and a phrase with a rare word pair in it is rare as well.
-So pairs are counted first, and a window ends before a pair that is too rare.
-The frequent pairs are kept as a bitmap of fixed size: where two pairs share a
-bit, a window stays longer than it needs to, which changes no count.
+Most windows are rare, and a phrase with a rare pair or triple of words in it is
+rare as well.  So hashes of these are counted first, and a window ends before
+one that is too rare.  The frequent ones are kept as bitmaps of fixed size: where
+two share a bit, a window stays longer than it needs to, which changes no count.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import Block, Rolling, mixed, word_blocks
@@ -32,7 +32,7 @@ LETTERS[[9, 32]] = False
 LONGEST = 4
 COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
-# Bits of the bitmap (16 MB), in parts of the size that Spark's bitmap functions have.
+# Bits of a bitmap (16 MB), in parts of the size that Spark's bitmap functions have.
 BITS, PART = 27, 1 << 15
 
 
@@ -49,22 +49,38 @@ def _blocks(batch: pa.RecordBatch, rolling: Rolling) -> Iterator[tuple[Block, np
         row += len(block)
 
 
-def _pairs(word: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next one."""
-    return mixed(word + mixed(np.roll(word, -1), 1))
+def _leads(word: np.ndarray, follows: np.ndarray, frequent: list[np.ndarray], longest: int) -> tuple[list, list]:
+    """For 1 to ``longest`` words: the hash of those that start at each place, and whether a window goes on so far there.
 
+    ``frequent`` has the bitmaps of pairs, triples and so on, as far as they are known.
+    """
+    grams, there = [word], [np.ones(len(word), bool)]
+    for k in range(1, longest):
+        grams.append(mixed(grams[-1] + mixed(np.roll(word, -k), k)))
+        goes_on = there[-1] & np.roll(there[-1], -1) & follows
+        if k <= len(frequent):
+            bit = (grams[-1] >> np.uint64(64 - BITS)).astype(np.int64)
+            goes_on &= (frequent[k - 1][bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+        there.append(goes_on)
+    return grams, there
+
+
+def _frequent(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A bitmap of the phrases found ``least`` times that are one word longer than those of the last bitmap in ``shorter``."""
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
-def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A bitmap with the bits of all word pairs that occur ``least`` times or more."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
         for batch in batches:
-            found = [_pairs(word)[follows] for _, _, word, follows in _blocks(batch, rolling)]
-            pair, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], ["pair", "n"])
-
-    counted = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("pair", 64 - BITS) + 1
+            found = [np.zeros(0, np.uint64)]
+            for _, _, word, follows in _blocks(batch, rolling):
+                grams, there = _leads(word, follows, known.value, len(known.value) + 2)
+                found.append(grams[-1][there[-1]])
+            gram, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
+
+    counted = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    bit = F.shiftrightunsigned("gram", 64 - BITS) + 1
     parts = (counted.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
     bitmap = np.zeros((1 << BITS) // 8, np.uint8)
@@ -75,22 +91,20 @@ def _frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
 
 def _windows(texts: DataFrame, least: int) -> DataFrame:
     """Windows of up to ``LONGEST`` words: ``lang``, one column per word, and ``n``, how often it was found close by."""
-    pairs = texts.sparkSession.sparkContext.broadcast(_frequent_pairs(texts, least))
+    bitmaps: list[np.ndarray] = []
+    for _ in range(2, LONGEST):
+        bitmaps.append(_frequent(texts, least, bitmaps))
+    frequent = texts.sparkSession.sparkContext.broadcast(bitmaps)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rolling, bitmap = Rolling(), pairs.value
+        rolling = Rolling()
         for batch in batches:
             for block, text, word, follows in _blocks(batch, rolling):
                 if not len(word):
                     continue
-                bit = (_pairs(word) >> np.uint64(64 - BITS)).astype(np.int64)
-                goes_on = follows & (bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+                grams, there = _leads(word, follows, frequent.value, LONGEST)
                 # Equal windows of the block leave it once, with their number.
-                window, there, inside = word, [np.ones(len(word), bool)], goes_on
-                for k in range(1, LONGEST):
-                    there.append(inside)
-                    window = np.where(inside, mixed(window + mixed(np.roll(word, -k), k)), window)
-                    inside = inside & np.roll(goes_on, -k)
+                window = np.choose(np.sum(there, axis=0) - 1, grams)
                 _, first, n = np.unique(window, return_index=True, return_counts=True)
                 ends = np.concatenate([[0], np.cumsum(block.ends - block.starts)]).astype(np.int32)
                 words = pa.StringArray.from_buffers(len(word), pa.py_buffer(ends), pa.py_buffer(block.data[LETTERS[block.data]]))
@@ -148,7 +162,11 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     own = (scored.join(around, ["lang", "phrase"], "left")
            .where(F.expr(f"around is null or cast(around as decimal(20, 0)) * 100 < cast(a as decimal(20, 0)) * {covered}")))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    def best(*keys: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+
+    # The best of each of 64 parts of a language come first, so the last ranking has a bounded number of rows.
+    first = own.withColumn("rank", best("lang", F.pmod(F.hash("phrase"), F.lit(64)))).where(F.col("rank") <= top)
     totals = counts.where(size == 0).select("lang", "n")
-    return (own.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).join(totals, "lang")
+    return (first.withColumn("rank", best("lang")).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
