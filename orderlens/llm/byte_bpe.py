@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.recent import Recent
+
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode white space, as \s in PATTERN means it.
@@ -40,18 +42,15 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-class _Known(dict):
-    """Packed ids of each stretch seen; emptied when full, so memory stays bounded."""
+class _Known(Recent):
+    """Packed ids of each stretch."""
 
-    def __init__(self, encoding: tiktoken.Encoding, limit: int = 400_000):
-        super().__init__()
-        self.encoding, self.limit = encoding, limit
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__(limit=100_000)
+        self.encoding = encoding
 
-    def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        packed = self[stretch] = array("I", self.encoding.encode_ordinary(stretch)).tobytes()
-        return packed
+    def make(self, stretch: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(stretch)).tobytes()
 
 
 @cache

@@ -23,32 +23,30 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlens.llm.byte_bpe import SPACE
+from orderlens.llm.recent import Recent
 
 # Control characters that Python's split takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
-class _Pieces(dict):
+class _Pieces(Recent):
     """Packed ids of each pre-token, from the tokenizer's own model."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
-        super().__init__()
-        self.model, self.limit = tokenizer.model, limit
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(limit=200_000)
+        self.model = tokenizer.model
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        packed = self[piece] = array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-        return packed
+    def make(self, piece: str) -> bytes:
+        return array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
 
 
-class WordIds(dict):
-    """Packed ids of each word, for tokenizers that drop white space; emptied when full, so memory stays bounded."""
+class WordIds(Recent):
+    """Packed ids of each word, for tokenizers that drop white space."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 800_000):
-        super().__init__()
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(limit=200_000)
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
-        self.pieces, self.limit = _Pieces(tokenizer), limit
+        self.pieces = _Pieces(tokenizer)
         self.letters, self.plain = self._plain_words()
 
     def _plain_words(self) -> tuple[dict[int, str], re.Pattern]:
@@ -61,15 +59,10 @@ class WordIds(dict):
         holds = parts == [joined.translate(letters), ".,"]
         return letters, re.compile(f"([{joined}]+)([!-/:-@\\[-`{{-~]*)" if holds else "(?!)")
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
+    def make(self, word: str) -> bytes:
         if plain := self.plain.fullmatch(word):
-            packed = self.pieces[plain[1].translate(self.letters)] + (self[plain[2]] if plain[2] else b"")
-        else:
-            packed = b"".join([self.pieces[piece] for piece, _ in self.split(self.normalize(word))])
-        self[word] = packed
-        return packed
+            return self.pieces[plain[1].translate(self.letters)] + (self[plain[2]] if plain[2] else b"")
+        return b"".join([self.pieces[piece] for piece, _ in self.split(self.normalize(word))])
 
     def of(self, text: str) -> bytes:
         if any(c in text for c in SEPARATORS):
