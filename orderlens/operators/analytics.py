@@ -20,7 +20,9 @@ DELIVERED = "order_delivered_customer_date"
 QUANTILE_ACCURACY = 10000   # rank error of approximate quantiles: 1 / accuracy
 DISTINCT_RSD = 0.01         # relative standard deviation of approximate distinct counts
 TOP_WORDS = 100
-RECONCILE_TOLERANCE = 0.01  # payments may differ from items by this much
+RECONCILE_TOLERANCE = "0.01"  # payments may differ from items by this much
+EXACT = "decimal(28,10)"    # amounts with fractions of a cent
+WINDOW_DAYS = 90            # how far back a seller's recent delay rate looks
 # A word is a maximal run of Unicode letters.
 WORD = r"\p{L}+"
 
@@ -135,25 +137,29 @@ def repeat_buyers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def payment_reconciliation(orders: DataFrame, items: DataFrame, payments: DataFrame,
-                           tolerance: float = RECONCILE_TOLERANCE) -> DataFrame:
+                           tolerance: str = RECONCILE_TOLERANCE) -> DataFrame:
     """Orders whose payments do not add up to item prices plus freight.
 
     Item lines count once per (order_id, order_item_id) and payments once per
-    (order_id, payment_sequential).  Returns orders with status ``no_items``,
+    (order_id, payment_sequential).  Amounts are added as exact decimals, with
+    fractions of a cent; null and NaN add nothing, and a line lacking its price
+    or freight adds neither.  Returns orders with status ``no_items``,
     ``no_payment`` or ``mismatch``; matching orders are left out.
     """
-    valid = (F.col("price").isNotNull() & ~F.isnan("price")
-             & F.col("freight_value").isNotNull() & ~F.isnan("freight_value"))
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0).cast(EXACT))
+
+    price, freight, value = (F.col(c).try_cast(EXACT) for c in ("price", "freight_value", "payment_value"))
     item_totals = (items.dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id")
-                   .agg(F.sum(F.when(valid, money(revenue()))).alias("items_dec")))
+                   .agg(total(price + freight).alias("items_dec")))
     paid = (payments.dropDuplicates(["order_id", "payment_sequential"]).groupBy("order_id")
-            .agg(F.sum(money("payment_value")).alias("paid_dec"), F.count(F.lit(1)).alias("_payments")))
+            .agg(total(value).alias("paid_dec"), F.count(F.lit(1)).alias("_payments")))
     item_seen = item_totals.withColumn("_items", F.lit(True))
     joined = (orders.select("order_id").distinct()
               .join(item_seen, "order_id", "left").join(paid, "order_id", "left"))
     status = (F.when(F.col("_items").isNull(), "no_items")
               .when(F.col("_payments").isNull(), "no_payment")
-              .when(F.abs(F.col("paid_dec") - F.col("items_dec")) > F.lit(tolerance), "mismatch")
+              .when(F.abs(F.col("paid_dec") - F.col("items_dec")) > F.lit(tolerance).cast(EXACT), "mismatch")
               .otherwise("match"))
     return (joined.select("order_id", F.col("items_dec").cast("double").alias("items_total"),
                           F.col("paid_dec").cast("double").alias("paid_total"), status.alias("status"))
@@ -212,6 +218,50 @@ def seller_delay_rate_asof(fact: DataFrame) -> DataFrame:
                            F.col("prior_delayed") / F.col("prior_lines")).cast("double").alias("prior_delay_rate")))
 
 
+def earlier_totals(events: DataFrame, key: str, time: str, values: list[str]) -> DataFrame:
+    """Sums of ``values`` over the strictly earlier events of the same key, per distinct (key, time).
+
+    Running totals in two levels: inside each day, then over the totals of
+    earlier days.  A window holds one key's distinct times of one day, or one
+    row per day of its history, so a key with a large share of all events is
+    spread over many tasks.
+    """
+    day = F.to_date(time).alias("_day")
+    per_time = events.groupBy(key, time).agg(*[F.sum(v).alias(v) for v in values]).withColumn("_day", day)
+
+    def before(window) -> list[Column]:
+        rows = window.rowsBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(v).over(rows), F.lit(0)) for v in values]
+
+    in_day = before(Window.partitionBy(key, "_day").orderBy(time))
+    in_past = before(Window.partitionBy(key).orderBy("_day"))
+    within = per_time.select(key, time, "_day", *[x.alias(v) for x, v in zip(in_day, values, strict=True)])
+    past = (per_time.groupBy(key, "_day").agg(*[F.sum(v).alias(v) for v in values])
+            .select(key, "_day", *[x.alias(f"_{v}") for x, v in zip(in_past, values, strict=True)]))
+    return within.join(past, [key, "_day"]).select(key, time, *[(F.col(v) + F.col(f"_{v}")).alias(v) for v in values])
+
+
+def seller_delay_rate_asof_window(fact: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each line's seller delay rate over the ``days`` before its purchase, the purchase time itself excluded.
+
+    The window's counts are the difference of two running totals: up to the
+    purchase, and up to the window's first moment.  That moment is rarely a
+    purchase itself, so it is added to the seller's history as an empty event.
+    """
+    lines = fact.groupBy("seller_id", PURCHASE).agg(F.count(F.lit(1)).alias("n"), F.sum("is_delayed").alias("d"))
+    start = F.col(PURCHASE) - F.make_dt_interval(F.lit(days))
+    empty = F.lit(0).cast("bigint")
+    starts = lines.select("seller_id", start.alias(PURCHASE), empty.alias("n"), empty.alias("d"))
+    totals = earlier_totals(lines.unionByName(starts), "seller_id", PURCHASE, ["n", "d"])
+    upto = totals.select("seller_id", F.col(PURCHASE).alias("_start"), F.col("n").alias("n0"), F.col("d").alias("d0"))
+    recent = (lines.select("seller_id", PURCHASE, start.alias("_start")).join(totals, ["seller_id", PURCHASE])
+              .join(upto, ["seller_id", "_start"])
+              .select("seller_id", PURCHASE, (F.col("n") - F.col("n0")).alias("n"), (F.col("d") - F.col("d0")).alias("d")))
+    return (fact.select("order_id", "product_id", "seller_id", PURCHASE).join(recent, ["seller_id", PURCHASE], "left")
+            .select("order_id", "product_id", "seller_id", F.coalesce("n", empty).alias("prior_lines_90d"),
+                    F.when(F.col("n") > 0, F.col("d") / F.col("n")).alias("prior_delay_rate_90d")))
+
+
 def weekly_on_time_rolling(fact: DataFrame) -> DataFrame:
     """Weekly on-time share of delivered lines and the same share over four calendar weeks.
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.columns import plain_number
+from orderlens.sources.catalog import scan_crawl_catalog
+
 TOP_REVIEWED = 3
 TREE_SEPARATOR = " >> "
 # Text between '"key"=>"' and the next quote is a specification key.
@@ -96,3 +99,33 @@ def crawl_spec_keys(crawl: DataFrame) -> DataFrame:
         "pid", F.explode(F.regexp_extract_all("product_specifications", F.lit(SPEC_KEY), 1)).alias("spec_key"))
     return keys.groupBy("spec_key").agg(F.count_distinct("pid").alias("products"),
                                         F.count(F.lit(1)).alias("mentions"))
+
+
+def unified_product_catalog(listings: DataFrame, crawl: DataFrame) -> DataFrame:
+    """Both raw crawls as one table with common names: a row per listed asin and per crawled product page.
+
+    A page crawled again counts by its newest crawl.  Numbers that cannot be read
+    are null and drop no product; thousands commas in review counts are read.
+    """
+    def priced(source: str, *columns: Column) -> list[Column]:
+        """The common columns, from key, title, category, brand, price, list price, rating and number of reviews."""
+        key, title, category, brand, price, full, rating, reviews = columns
+        full, rating = F.when(full > 0, full), F.when(rating > 0, rating)
+        return [F.lit(source).alias("source"), key.alias("product_key"), title.alias("title"), category.alias("category"),
+                F.when(brand != "", brand).alias("brand"), price.alias("price"), full.alias("list_price"),
+                (1 - price / full).alias("discount"), rating.alias("rating"), reviews.alias("reviews")]
+
+    listed = listings.select("asin", "title", "category_id", "price", "listPrice", "stars", "reviews").dropDuplicates(["asin"])
+    nothing = F.lit(None).cast("string")
+    own = listed.select(priced(
+        "listing", F.col("asin"), F.col("title"), F.col("category_id").cast("string"), nothing, plain_number("price", "double"),
+        plain_number("listPrice", "double"), plain_number("stars", "double"),
+        plain_number(F.regexp_replace("reviews", ",", ""), "int")))
+
+    newest = F.max(F.struct(crawl_time(F.col("crawl_timestamp")).alias("time"), "uniq_id", "product_name",
+                            "product_category_tree", "brand", "discounted_price", "retail_price", "product_rating"))
+    pages = scan_crawl_catalog(crawl).groupBy("pid").agg(newest.alias("page")).select("pid", "page.*")
+    return own.unionByName(pages.select(priced(
+        "crawl", F.col("pid"), F.col("product_name"), category_path(F.col("product_category_tree"))[0],
+        brand_key(F.col("brand")), F.col("discounted_price"), F.col("retail_price"), F.col("product_rating"),
+        F.lit(None).cast("int"))))

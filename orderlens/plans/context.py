@@ -4,13 +4,14 @@ Reports over the same folder share the typed raw tables, the order-line fact,
 the model frame and the predictions.  Each is saved once on first use
 as Parquet in the folder that the cluster shares: later reports read only the
 columns and rows they need, and a lost executor costs a re-read of files
-rather than a rebuild from the raw tables.  When files of the raw tables
-change, everything is built anew.
+rather than a rebuild from the raw tables.  The fact is saved as the table
+``order_lines``.  When files of the raw tables change, everything is built anew.
 """
 
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,20 @@ from orderlens.sources.scratch import saved
 from orderlens.sources.warehouse import Warehouse
 
 
+FACT_TABLE = "order_lines"
+
+
 class OrderData:
-    """Inputs for reports over one data folder, each built and materialized on first use."""
+    """Inputs for reports over one data folder, each built and materialized on first use.
+
+    ``load`` reads the raw tables from the folder.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str,
+                 load: Callable[[SparkSession, str], Marketplace] = load_marketplace):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._load = load
         self._built: dict[str, object] = {}
         self._lock = threading.RLock()
 
@@ -42,15 +51,28 @@ class OrderData:
 
     @property
     def market(self) -> Marketplace:
-        return self._once("market", lambda: load_marketplace(self.spark, self.folder))
+        return self._once("market", lambda: self._load(self.spark, self.folder))
 
     def wide(self) -> DataFrame:
         return wide_order_lines(self.market)
 
     @property
     def fact(self) -> DataFrame:
-        """The order-line fact: cleaned lines with the derived columns."""
-        return self._once("fact", lambda: saved(add_features(order_lines_from_sources(self.market))))
+        """The order-line fact: cleaned lines with the derived columns, saved as table ``order_lines``."""
+        return self._once("fact", lambda: self._save_fact(add_features(order_lines_from_sources(self.market))))
+
+    def _save_fact(self, rows: DataFrame) -> DataFrame:
+        fact = self.warehouse.save(rows, FACT_TABLE)
+        self._built["fact_version"] = self.warehouse.current(FACT_TABLE)
+        return fact
+
+    def published_fact(self) -> DataFrame:
+        """The fact, saved once more only if another folder's has taken its place as table."""
+        with self._lock:
+            fact = self.fact
+            if self.warehouse.current(FACT_TABLE) != self._built["fact_version"]:
+                fact = self._built["fact"] = self._save_fact(fact)
+            return fact
 
     @property
     def frame(self) -> DataFrame:

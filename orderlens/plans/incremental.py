@@ -56,4 +56,4 @@ def refresh_order_lines(warehouse: Warehouse, market: Marketplace, arrivals: dic
                         table: str = "order_lines") -> DataFrame:
     """Merge ``arrivals`` into the saved fact ``table`` and save the result as its new version."""
     merged = merge_order_lines(warehouse.load(table), market, affected_orders(arrivals))
-    return warehouse.save_version(merged, table)
+    return warehouse.save(merged, table)

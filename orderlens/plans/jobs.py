@@ -1,7 +1,7 @@
 """Whole batch jobs: the descriptive refresh and the gold refresh with models.
 
 Both jobs read the eight raw tables by name with fixed types, build the
-order-line fact once (saved in the shared folder) and write their tables into the warehouse
+order-line fact once and write their tables into the warehouse
 database, each replaced whole, so rerunning a job after a stop rewrites every
 table with no leftovers.  Each returns one row per output with its row count,
 counted from the saved tables in a single job.
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import marts, metrics, quality, risk
 from orderlens.operators.models import feature_importance as importance_table
-from orderlens.plans.context import OrderData, order_data
+from orderlens.plans.context import FACT_TABLE, OrderData, order_data
+from orderlens.sources.csv_ingest import read_marketplace_csv
 from orderlens.sources.warehouse import Warehouse
 
 # The eight sales summaries every refresh publishes, in publishing order.
@@ -53,12 +54,10 @@ def publish_predictions(data: OrderData, kind: str) -> DataFrame:
     return data.warehouse.save(data.predictions(kind), f"delay_predictions_{kind}")
 
 
-def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw tables to the fact, both delay models, predictions and eleven summaries (15 tables)."""
-    data = OrderData(spark, folder)
+def refresh(data: OrderData) -> dict[str, DataFrame]:
+    """Raw tables to the fact, both delay models, predictions and eleven summaries: the 15 saved tables."""
     wh = data.warehouse
-    wh.create_database()
-    saved = {"order_lines": wh.save(data.fact, "order_lines")}
+    saved = {FACT_TABLE: data.published_fact()}
     for kind in ("gbt", "rf"):
         saved[f"delay_predictions_{kind}"] = publish_predictions(data, kind)
     published = data.predictions(PUBLISHED_MODEL)
@@ -67,7 +66,18 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
         saved[name] = wh.save(build(data.fact), name)
     for name, build in RISK_TABLES.items():
         saved[name] = wh.save(build(published), name)
-    return _row_counts(saved, "table_name")
+    return saved
+
+
+def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job on Parquet tables; returns the row count of each table it saved."""
+    return _row_counts(refresh(OrderData(spark, folder)), "table_name")
+
+
+def refresh_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job on a folder of CSV exports; returns the saved order-line fact."""
+    refresh(OrderData(spark, folder, read_marketplace_csv))
+    return Warehouse.of(spark).load(FACT_TABLE)
 
 
 def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,21 +142,26 @@ def load_summary_tables(spark: SparkSession, database: str = "ecommerce_db") ->
     return {name: wh.load(name) for name in [*SALES_TABLES, *RISK_TABLES]}
 
 
+def save_summary_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Save the eleven dashboard tables; those on delay risk come from the stand-in predictions."""
+    data = order_data(spark, folder)
+    built = {name: build(data.fact) for name, build in SALES_TABLES.items()}
+    built.update({name: build(data.stand_in) for name, build in RISK_TABLES.items()})
+    for name, df in built.items():
+        data.warehouse.save(df, name)
+    return built
+
+
 def warehouse_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Save the eleven dashboard tables twice and read them back from a fresh session.
 
-    The three risk tables come from the stand-in predictions.  Each save
-    creates the database if needed and replaces the table whole; reading goes
-    through a new session, which shares only the catalog and the files.
+    Each save creates the database if needed and replaces the table whole;
+    reading goes through a new session, which shares only the catalog and the
+    files.
     """
-    data = order_data(spark, folder)
-    built = {name: build(data.fact) for name, build in SALES_TABLES.items()}
-    built.update({name: build(data.stand_in) for name, build in RISK_TABLES.items()})
     for _ in range(2):
-        for name, df in built.items():
-            data.warehouse.save(df, name)
-    fresh = spark.newSession()
-    loaded = load_summary_tables(fresh, data.warehouse.database)
+        built = save_summary_tables(spark, folder)
+    loaded = load_summary_tables(spark.newSession())
     checks = [_same_rows(df, loaded[name]).select(F.lit(name).alias("table_name"), "row_count", "same")
               for name, df in built.items()]
     return reduce(DataFrame.unionByName, checks)

@@ -1,28 +1,25 @@
 """Report jobs over a folder of marketplace tables.
 
 Each function takes a session and the folder holding the raw tables and
-returns a DataFrame.  Published reports are first saved to the warehouse
-database, replacing the table whole; they return the rows they computed, so
-a concurrent job rewriting the same shared table cannot change the answer.
-The saved-table seller report answers from the saved table by design.
+returns a DataFrame.  Published reports are saved to the warehouse database,
+replacing the table whole, and return the saved version, so a concurrent job
+that saves the same table cannot change the answer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics, catalog, marts, metrics, quality, risk, training
+from orderlens.operators import analytics, baskets, catalog, customers, marts, metrics, quality, risk, training
 from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines, order_lines_from_sources
 from orderlens.plans.context import order_data
+from orderlens.plans.monthly import save_by_month
 from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
-from orderlens.sources.scratch import saved
 
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
-    """Compute ``df`` once, save it as ``table``, and return the computed rows."""
-    rows = saved(df)
-    order_data(spark, folder).warehouse.save(rows, table)
-    return rows
+    """Save ``df`` as ``table`` and return the saved rows."""
+    return order_data(spark, folder).warehouse.save(df, table)
 
 
 # Order lines ---------------------------------------------------------------
@@ -43,7 +40,13 @@ def clean_wide_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_line_features(spark: SparkSession, folder: str) -> DataFrame:
     """The silver fact, saved as table ``order_lines``."""
-    return _publish(spark, folder, order_data(spark, folder).fact, "order_lines")
+    return order_data(spark, folder).published_fact()
+
+
+def order_lines_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with its ``purchase_month``, saved so that each month can be read alone."""
+    data = order_data(spark, folder)
+    return save_by_month(data.warehouse, data.fact, "order_lines_partitioned")
 
 
 def bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -266,6 +269,11 @@ def crawl_spec_keys(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.crawl_spec_keys(read_crawl_catalog(spark, folder))
 
 
+def unified_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.unified_product_catalog(*[spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+                                             for name in ("catalog_listings", "catalog_crawl")])
+
+
 # Further analyses ---------------------------------------------------------------
 
 def seller_scorecard(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,6 +329,24 @@ def seller_delay_rate_asof(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.seller_delay_rate_asof(order_data(spark, folder).fact)
 
 
+def seller_delay_rate_asof_window(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_delay_rate_asof_window(order_data(spark, folder).fact)
+
+
+def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return customers.customer_address_history(m.orders, m.customers)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return customers.customer_cohort_retention(m.orders, m.customers)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.products_bought_together(order_data(spark, folder).market.items)
+
+
 def weekly_on_time_rolling(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.weekly_on_time_rolling(order_data(spark, folder).fact)
 

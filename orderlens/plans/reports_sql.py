@@ -420,12 +420,11 @@ GROUP BY c.customer_unique_id HAVING count(DISTINCT o.order_id) >= 2
 
 PAYMENT_RECONCILIATION_SQL = """
 WITH items AS (
-  SELECT order_id, sum(CASE WHEN price IS NOT NULL AND NOT isnan(price) AND freight_value IS NOT NULL
-                            AND NOT isnan(freight_value)
-                            THEN CAST(price + freight_value AS DECIMAL(18,2)) END) AS items_total
+  SELECT order_id, coalesce(sum(CAST(nullif(price, 'nan') AS DECIMAL(28,10))
+                                + CAST(nullif(freight_value, 'nan') AS DECIMAL(28,10))), 0) AS items_total
   FROM (SELECT DISTINCT ON (order_id, order_item_id) * FROM shop_order_items) i GROUP BY order_id),
 paid AS (
-  SELECT order_id, sum(CAST(payment_value AS DECIMAL(18,2))) AS paid_total
+  SELECT order_id, coalesce(sum(CAST(nullif(payment_value, 'nan') AS DECIMAL(28,10))), 0) AS paid_total
   FROM (SELECT DISTINCT ON (order_id, payment_sequential) * FROM shop_payments) p GROUP BY order_id)
 SELECT * FROM (
   SELECT o.order_id, CAST(i.items_total AS DOUBLE) AS items_total, CAST(p.paid_total AS DOUBLE) AS paid_total,
@@ -634,3 +633,84 @@ FROM (SELECT DISTINCT ON (order_id, order_item_id) order_id, order_item_id, sell
 JOIN (SELECT DISTINCT order_id, order_delivered_carrier_date FROM shop_orders) o ON i.order_id = o.order_id
 GROUP BY seller_id
 """
+
+ORDER_LINES_PARTITIONED_SQL = f"""
+SELECT *, strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month FROM ({ORDER_LINE_FEATURES_SQL}) fact
+"""
+
+SELLER_DELAY_RATE_ASOF_WINDOW_SQL = f"""
+SELECT a.order_id, a.product_id, a.seller_id, count(b.order_id) AS prior_lines_90d,
+       avg(b.is_delayed) AS prior_delay_rate_90d
+FROM ({ORDER_LINE_FEATURES_SQL}) a
+LEFT JOIN ({ORDER_LINE_FEATURES_SQL}) b
+  ON a.seller_id = b.seller_id AND b.order_purchase_timestamp < a.order_purchase_timestamp
+     AND b.order_purchase_timestamp >= a.order_purchase_timestamp - INTERVAL 90 DAY
+GROUP BY a.order_id, a.product_id, a.seller_id
+"""
+
+CUSTOMER_ADDRESS_HISTORY_SQL = """
+WITH placed AS (
+  SELECT o.order_id, o.order_purchase_timestamp AS bought, c.*,
+         row_number() OVER (PARTITION BY customer_unique_id ORDER BY o.order_purchase_timestamp, o.order_id) AS place
+  FROM (SELECT DISTINCT ON (order_id) * FROM shop_orders) o JOIN shop_customers c USING (customer_id)),
+stays AS (
+  SELECT a.*, (SELECT count(*) FROM placed x JOIN placed y
+               ON x.customer_unique_id = y.customer_unique_id AND y.place = x.place + 1
+               WHERE x.customer_unique_id = a.customer_unique_id AND y.place <= a.place
+                     AND x.customer_zip_code_prefix <> y.customer_zip_code_prefix) + 1 AS version
+  FROM placed a)
+SELECT customer_unique_id, CAST(version AS INTEGER) AS version,
+       arg_max(customer_zip_code_prefix, place) AS customer_zip_code_prefix,
+       arg_max_null(customer_city, place) AS customer_city, arg_max_null(customer_state, place) AS customer_state,
+       min(bought) AS valid_from,
+       lead(min(bought)) OVER (PARTITION BY customer_unique_id ORDER BY version) AS valid_to,
+       version = max(version) OVER (PARTITION BY customer_unique_id) AS is_current, count(*) AS orders
+FROM stays GROUP BY customer_unique_id, version
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH placed AS (
+  SELECT DISTINCT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp) AS month
+  FROM shop_orders JOIN shop_customers USING (customer_id)),
+cohorts AS (SELECT person, min(month) AS cohort FROM placed GROUP BY person),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       cohort_size, count(*) AS active, count(*) / cohort_size AS retention
+FROM placed JOIN cohorts USING (person) JOIN sizes USING (cohort)
+GROUP BY cohort, month, cohort_size
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM shop_order_items),
+alone AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, orders_together, x.orders AS orders_a, y.orders AS orders_b,
+       orders_together * (SELECT count(DISTINCT order_id) FROM held) / (x.orders * y.orders) AS lift
+FROM pairs JOIN alone x ON product_a = x.product_id JOIN alone y ON product_b = y.product_id
+"""
+
+UNIFIED_PRODUCT_CATALOG_SQL = r"""
+WITH listed AS (
+  SELECT 'listing' AS source, asin AS product_key, title, category_id AS category, NULL AS brand, price, listPrice AS full_price,
+         stars AS rating, CASE WHEN regexp_full_match(trim(replace(reviews, ',', '')), '[+-]?[0-9]+(\.0+)?')
+                               THEN TRY_CAST(trim(replace(reviews, ',', '')) AS INTEGER) END AS reviews
+  FROM (SELECT DISTINCT ON (asin) * FROM catalog_listings)),
+crawled AS (
+  SELECT 'crawl' AS source, pid AS product_key, product_name AS title,
+         trim(split_part(regexp_replace(regexp_replace(product_category_tree, '^\["', ''), '"\]$', ''), ' >> ', 1)) AS category,
+         nullif(lower(trim(brand)), '') AS brand, discounted_price AS price, retail_price AS full_price,
+         product_rating AS rating, CAST(NULL AS INTEGER) AS reviews
+  FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY crawl_timestamp DESC, uniq_id DESC) AS nth FROM catalog_crawl)
+  WHERE nth = 1),
+typed AS (
+  SELECT * REPLACE (
+    CASE WHEN regexp_full_match(trim(price), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(price) AS DOUBLE) END AS price,
+    CASE WHEN regexp_full_match(trim(full_price), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(full_price) AS DOUBLE) END AS full_price,
+    CASE WHEN regexp_full_match(trim(rating), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(rating) AS DOUBLE) END AS rating)
+  FROM (SELECT * FROM listed UNION ALL SELECT * FROM crawled))
+SELECT source, product_key, title, category, brand, price, CASE WHEN full_price > 0 THEN full_price END AS list_price,
+       CASE WHEN full_price > 0 THEN 1 - price / full_price END AS discount,
+       CASE WHEN rating > 0 THEN rating END AS rating, reviews
+FROM typed
+"""

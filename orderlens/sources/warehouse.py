@@ -1,19 +1,20 @@
-"""Saving and loading named tables in a database of the session catalog.
-
-Each table is written as Parquet to ``<root>/<database>.db/<table>`` and
-registered in the catalog under ``<database>.<table>``; the root is on the
-shared storage the session names in ``spark.checkpoint.dir``.  Writes replace the
-table whole, so rerunning a job after a stop leaves no leftovers.  The explicit
-path keeps a rewrite working from a new session even when the catalog does not
-remember the table, and lets a reader fall back to the files.
+"""Saving and loading named tables and models in a database on shared storage.
+
+Every save writes a new version folder below ``<root>/<database>.db/<table>``.
+The newest version that is marked complete is the table: that one rule decides
+for every reader, so there is always a table to read, rows computed from a
+table may replace it, and a job that stops half-way leaves nothing that
+counts.  ``<database>.<table>`` in the session catalog is a view of the newest
+version, for SQL.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_DATABASE = "ecommerce_db"
@@ -51,6 +52,13 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
+# Empty file that marks a version as complete; Spark's own writers leave one.
+COMPLETE = "_SUCCESS"
+
+# The last version written by this process, by table folder.
+_written: dict[str, str] = {}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database of Parquet tables under one root folder."""
@@ -74,31 +82,69 @@ class Warehouse:
         location = f"{self.root}/{self.database}.db"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{location}'")
 
-    def save(self, df: DataFrame, table: str) -> DataFrame:
-        """Replace ``table`` whole with the rows of ``df`` and return the saved table."""
-        self.create_database()
-        (df.write.mode("overwrite").format("parquet")
-         .option("path", self.path(table))
-         .saveAsTable(f"{self.database}.{table}"))
-        return self.load(table)
+    def _file(self, path: str):
+        """The Hadoop path of ``path`` and its file system."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return where, where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _versions(self, table: str) -> list[str]:
+        """All version folders of ``table``, complete or not, oldest first."""
+        where, files = self._file(self.path(table))
+        if not files.exists(where):
+            return []
+        return sorted(s.getPath().getName() for s in files.listStatus(where) if s.getPath().getName().startswith("v"))
+
+    def current(self, table: str) -> str:
+        """The folder of the newest complete version of ``table``."""
+        for version in reversed(self._versions(table)):
+            path = f"{self.path(table)}/{version}"
+            where, files = self._file(f"{path}/{COMPLETE}")
+            if files.exists(where):
+                return path
+        raise LookupError(f"{self.database}.{table} has not been saved under {self.root}")
+
+    def _next(self, table: str) -> str:
+        """A folder for a version after all others."""
+        last = max([int(v[1:].split("-")[0]) for v in self._versions(table)], default=0)
+        return f"{self.path(table)}/v{last + 1:010d}-{uuid.uuid4().hex[:8]}"
+
+    def _replaced(self, table: str, path: str) -> None:
+        """Have the version that this process wrote before ``path`` removed when it ends.
+
+        Versions of other runs are left to whoever may still read them.
+        """
+        if old := _written.get(self.path(table)):
+            where, files = self._file(old)
+            files.deleteOnExit(where)
+        _written[self.path(table)] = path
 
-    def save_version(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` as a new version folder of ``table`` and point the table at it.
+    def save(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace ``table`` whole with the rows of ``df`` and return the saved rows.
 
-        Unlike ``save`` this may be given rows computed from the table itself:
-        the new version is written completely before the catalog entry moves,
-        and older versions stay in place for readers that still use them.
+        ``df`` may be computed from the table itself.  The result keeps
+        reading this version, whatever is saved later.
         """
-        tag = f"{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{self.database}.db/_versions/{table}/{tag}"
-        df.write.mode("errorifexists").parquet(path)
+        path = self._next(table)
+        df.write.partitionBy(*partition_by).parquet(path)
+        self._replaced(table, path)
         self.create_database()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.catalog.createTable(f"{self.database}.{table}", path=path, source="parquet")
-        return self.spark.table(self.qualified(table))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(table)} AS SELECT * FROM parquet.`{path}`")
+        parts = [df.schema[c] for c in partition_by]
+        return self.spark.read.schema(type(df.schema)([f for f in df.schema if f not in parts] + parts)).parquet(path)
 
     def load(self, table: str) -> DataFrame:
-        """Read a saved table, from the catalog or, if unknown there, from its files."""
-        if self.spark.catalog.tableExists(f"{self.database}.{table}"):
-            return self.spark.table(self.qualified(table))
-        return self.spark.read.parquet(self.path(table))
+        """The newest version of a saved table."""
+        return self.spark.read.parquet(self.current(table))
+
+    def save_model(self, model: PipelineModel, name: str) -> str:
+        """Save a fitted model as the newest version of ``name``; returns its folder."""
+        path = self._next(name)
+        model.save(path)
+        where, files = self._file(f"{path}/{COMPLETE}")
+        files.create(where).close()
+        self._replaced(name, path)
+        return path
+
+    def load_model(self, name: str) -> PipelineModel:
+        """The newest saved version of a model."""
+        return PipelineModel.load(self.current(name))

@@ -34,7 +34,7 @@ def test_merge_equals_full_rebuild(spark, odd):
 def test_refresh_writes_a_new_version(spark, sf0001):
     full = load_marketplace(spark, sf0001)
     wh = Warehouse.of(spark, "incremental_test_db")
-    wh.save_version(add_features(order_lines_from_sources(full)), "lines")
+    wh.save(add_features(order_lines_from_sources(full)), "lines")
     before = wh.load("lines").count()
     again = refresh_order_lines(wh, full, {"orders": full.orders.limit(5)}, "lines")
     assert again.count() == before

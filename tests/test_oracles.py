@@ -17,6 +17,12 @@ from orderlens.plans import jobs, reports, reports_sql
 CASES = {
     name: (getattr(reports, builder), getattr(reports_sql, sql))
     for name, builder, sql in [
+        ("order_lines_partitioned", "order_lines_partitioned", "ORDER_LINES_PARTITIONED_SQL"),
+        ("seller_delay_rate_asof_window", "seller_delay_rate_asof_window", "SELLER_DELAY_RATE_ASOF_WINDOW_SQL"),
+        ("customer_address_history", "customer_address_history", "CUSTOMER_ADDRESS_HISTORY_SQL"),
+        ("customer_cohort_retention", "customer_cohort_retention", "CUSTOMER_COHORT_RETENTION_SQL"),
+        ("products_bought_together", "products_bought_together", "PRODUCTS_BOUGHT_TOGETHER_SQL"),
+        ("unified_product_catalog", "unified_product_catalog", "UNIFIED_PRODUCT_CATALOG_SQL"),
         ("wide_order_lines", "wide_order_lines", "WIDE_ORDER_LINES_SQL"),
         ("clean_order_lines", "clean_order_lines_report", "CLEAN_ORDER_LINES_SQL"),
         ("clean_wide_lines", "clean_wide_lines", "CLEAN_ORDER_LINES_SQL"),
