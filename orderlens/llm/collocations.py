@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmaps import bitmap_of, holds
 from orderlens.llm.words import Block, Rolling, mixed, word_blocks
 from orderlens.sources.scratch import saved
 
@@ -32,9 +33,6 @@ LETTERS[[9, 32]] = False
 LONGEST = 4
 COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
-# Bits of a bitmap (16 MB), in parts of the size that Spark's bitmap functions have.
-BITS, PART = 27, 1 << 15
-
 
 def _blocks(batch: pa.RecordBatch, rolling: Rolling) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
     """Blocks of texts, with each word's text number, its hash within the language, and whether the next word follows it."""
@@ -59,8 +57,7 @@ def _leads(word: np.ndarray, follows: np.ndarray, frequent: list[np.ndarray], lo
         grams.append(mixed(grams[-1] + mixed(np.roll(word, -k), k)))
         goes_on = there[-1] & np.roll(there[-1], -1) & follows
         if k <= len(frequent):
-            bit = (grams[-1] >> np.uint64(64 - BITS)).astype(np.int64)
-            goes_on &= (frequent[k - 1][bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+            goes_on &= holds(frequent[k - 1], grams[-1])
         there.append(goes_on)
     return grams, there
 
@@ -80,13 +77,7 @@ def _frequent(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.nda
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(n)], ["gram", "n"])
 
     counted = texts.mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    bit = F.shiftrightunsigned("gram", 64 - BITS) + 1
-    parts = (counted.where(F.col("n") >= least).groupBy(F.bitmap_bucket_number(bit).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
-    bitmap = np.zeros((1 << BITS) // 8, np.uint8)
-    for row in saved(parts).collect():
-        bitmap[(row["part"] - 1) * PART // 8:row["part"] * PART // 8] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap
+    return bitmap_of(counted.where(F.col("n") >= least).select("gram"))
 
 
 def _windows(texts: DataFrame, least: int) -> DataFrame:

@@ -6,15 +6,17 @@ the n-grams shared under a first order, and must share one under a second
 order too, before whole sets are compared.  Both orders put n-grams that are
 frequent in the corpus last, so common passages make no candidates.
 
-Documents with equal sets stand behind one representative.  In a bucket of
-documents that share an n-gram, all are first compared with the smallest one
-only; after that, comparisons are needed just between documents that are not
-yet connected, so a large group of near copies costs no comparison of all pairs.
+Documents with equal sets stand behind one representative.  In a large bucket of
+documents that share an n-gram, all are first compared with a few of them only,
+and with others again as long as that connects more.  After that, comparisons are
+needed just between documents that are not yet connected, so a large group of
+near copies costs no comparison of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +24,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmaps import bitmap_of, holds
 from orderlens.llm.components import connected_components
 from orderlens.llm.words import Rolling, mixed, word_blocks
 from orderlens.sources.scratch import saved
 
-# Cells of the table of n-gram counts, and rows that it travels in.
-CELLS, SEGMENTS = 1 << 20, 64
+# N-grams in at least so many documents come after all rarer ones.
+COMMON = (8, 64, 512)
+
+# Buckets up to this size are compared whole.
+SMALL = 8
 
 
 class _Sets:
@@ -47,37 +53,30 @@ class _Sets:
                     yield own[np.concatenate([[True], own[1:] != own[:-1]])]
 
 
-def _gram_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold the n-grams of each cell: a table of fixed size, counted over all documents."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, counts = _Sets(width), np.zeros(CELLS, np.int64)
+def _common_grams(texts: DataFrame, width: int) -> list[np.ndarray]:
+    """Bitmaps of the n-grams found in at least so many documents as ``COMMON`` says, counted over all documents."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets = _Sets(width)
         for batch in batches:
-            found = [*sets.of(batch["text"]), np.zeros(0, np.uint64)]
-            counts += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(SEGMENTS), pa.int32()), pa.array([x.tobytes() for x in np.split(counts, SEGMENTS)])],
-            ["segment", "counts"])
+            gram, held = np.unique(np.concatenate([*sets.of(batch["text"]), np.zeros(0, np.uint64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(held)], ["gram", "held"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py(), np.int64) for x in table["counts"])
-        return pa.table({"segment": table["segment"][:1], "counts": [total.tobytes()]})
-
-    schema = "segment int, counts binary"
-    rows = texts.select("text").mapInArrow(count, schema).groupBy("segment").applyInArrow(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)] or [np.zeros(CELLS, np.int64)])
+    counts = texts.select("text").mapInArrow(tally, "gram bigint, held bigint").groupBy("gram").agg(F.sum("held").alias("held"))
+    common = saved(counts.where(F.col("held") >= COMMON[0]))
+    return [bitmap_of(common.where(F.col("held") >= least).select("gram")) for least in COMMON]
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: set size ``n``, ``digest`` of the set, and its first n-grams under two orders."""
-    # The number of binary digits of the count: n-grams about as frequent are ordered by hash alone.
-    rank = np.ceil(np.log2(_gram_counts(texts, width) + 1)).astype(np.uint8)
+    common = texts.sparkSession.sparkContext.broadcast(_common_grams(texts, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _Sets(width)
 
         def first(grams: np.ndarray, order: int) -> np.ndarray:
             keep = len(grams) - -(-percent * len(grams) // 100) + 1
-            keys = (rank[grams % np.uint64(CELLS)].astype(np.uint64) << np.uint64(57)) | (mixed(grams, order) >> np.uint64(7))
+            rank = sum(holds(bitmap, grams).astype(np.uint64) for bitmap in common.value)
+            keys = (rank << np.uint64(57)) | (mixed(grams, order) >> np.uint64(7))
             return np.partition(keys, keep - 1)[:keep] if len(grams) else keys
 
         for batch in batches:
@@ -119,6 +118,63 @@ def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int,
             .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
 
 
+def _open_buckets(buckets: DataFrame, links: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Documents of the buckets that links have not connected whole, and these buckets.
+
+    A document has its ``component``; a bucket has its ``largest`` component,
+    the number of documents ``outside`` that, and of all (``held``).
+    """
+    if links is None:
+        members = buckets.withColumn("component", F.col("id"))
+    else:
+        known = saved(connected_components(links)).withColumnRenamed("node", "id")
+        members = buckets.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = members.groupBy("gram", "component").agg(F.count("*").alias("part"))
+    open_ = saved(parts.groupBy("gram").agg(
+        F.max_by("component", F.struct("part", "component")).alias("largest"), F.max("part").alias("most"),
+        F.sum("part").alias("held")).where("most < held")
+        .select("gram", "largest", "held", (F.col("held") - F.col("most")).alias("outside")))
+    return members.join(open_.select("gram"), "gram", "left_semi"), open_
+
+
+def _fit(one: str, two: str, percent: int) -> Column:
+    """Whether two documents are in different components and close enough in size to link."""
+    small, large = F.least(f"{one}.n", f"{two}.n"), F.greatest(f"{one}.n", f"{two}.n")
+    return (F.col(f"{one}.component") != F.col(f"{two}.component")) & (small * 100 >= large * percent)
+
+
+def _both(one: str, two: str) -> list[Column]:
+    return [F.least(f"{one}.id", f"{two}.id").alias("a"), F.greatest(f"{one}.id", f"{two}.id").alias("b")]
+
+
+def _links(buckets: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents which links connect; others between these may be missing."""
+    rows, links, before = buckets.count(), None, None
+    members, open_ = _open_buckets(buckets, links)
+    for seed in count():
+        large = open_.where(F.col("held") > SMALL)
+        left = large.agg(F.sum(F.col("outside").cast("double") * F.col("held"))).first()[0] or 0
+        # Comparing all that is left costs no more than a few times the buckets, or comparing with a few does not help.
+        if left <= SMALL * rows or (before and left > before / 2):
+            break
+        before = left
+        own = F.struct("id", "n", "component")
+        few = members.join(large.select("gram"), "gram", "left_semi").groupBy("gram").agg(F.array(*[
+            choose(own, F.xxhash64(F.lit(2 * seed + i), "id")) for i in (0, 1) for choose in (F.min_by, F.max_by)]).alias("few"))
+        chosen = few.select("gram", F.explode("few").alias("few")).select("gram", "few.*")
+        pairs = (members.alias("one").join(chosen.alias("two"), "gram").where(_fit("one", "two", percent))
+                 .select(*_both("one", "two")).distinct())
+        found = _similar(pairs, signed, texts, width, percent)
+        links = saved(found if links is None else links.union(found))
+        members, open_ = _open_buckets(buckets, links)
+
+    largest = members.join(open_.select("gram", "largest"), "gram")
+    across = (largest.where("component != largest").alias("one").join(members.alias("two"), "gram")
+              .where(_fit("one", "two", percent)).select(*_both("one", "two")).distinct())
+    found = _similar(across, signed, texts, width, percent)
+    return found if links is None else links.union(found)
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: id, ``n_shingles`` and ``component_id``, the smallest id it reaches over links.
@@ -135,30 +191,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     alone = signed.join(classes, ["digest", "id"], "left_semi")
 
     placed = alone.select("id", "n", F.explode("first").alias("gram"))
-    shared = placed.groupBy("gram").agg(F.min("id").alias("least"), F.count("*").alias("held")).where("held > 1")
-    buckets = saved(placed.join(shared.select("gram", "least"), "gram"))
-    near_least = buckets.where("id != least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(_similar(near_least, alone, texts, width, percent))
-
-    # Documents linked to the same smaller one are connected.  Inside a bucket, only documents outside
-    # its largest such component still have to be compared, with all that are not in theirs.
-    known = links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("component"))
-    own = F.coalesce("component", "id")
-    members = buckets.join(known, "id", "left").select("gram", "id", "n", own.alias("component"))
-    largest = (members.groupBy("gram", "component").agg(F.count("*").alias("held")).groupBy("gram")
-               .agg(F.max_by("component", F.struct("held", "component")).alias("largest"), F.count("*").alias("parts"))
-               .where("parts > 1").select("gram", "largest"))
-    open_ = members.join(largest, "gram")
-
-    def fits(x: Column, y: Column) -> Column:
-        return x * 100 >= y * percent
-
-    one, two = open_.where("component != largest").alias("one"), open_.alias("two")
-    across = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.component") != F.col("two.component"))
-                       & fits(F.col("one.n"), F.col("two.n")) & fits(F.col("two.n"), F.col("one.n")))
-              .select(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).distinct()
-              .join(near_least, ["a", "b"], "left_anti"))
-    links = links.union(_similar(across, alone, texts, width, percent))
+    shared = placed.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram")
+    links = _links(saved(placed.join(shared, "gram")), alone, texts, width, percent)
 
     joined = connected_components(links)
     named = (classes.withColumnRenamed("id", "node").join(joined, "node", "left")

@@ -282,3 +282,30 @@ def test_word_ids_equal_the_tokenizer():
     text = "Éclair, GROẞE Straße### dog's DON'T naïve... e\u0301t\u00e9 \u0130stanbul Σας 12ab ab12 (x) \u01c5 a\u00a0b"
     expected = tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(WordIds(tokenizer).of(text), np.uint32).tolist() == expected
+
+
+def test_a_large_group_of_near_copies_and_a_shared_passage(spark):
+    base, passage = rng.integers(0, 10**6, 150), " ".join(f"p{i}" for i in range(40))
+    texts = {}
+    for i in range(260):
+        # Made-up edits: most copies differ from each other by more than they may, but not from all.
+        words = [f"w{x}" for x in base]
+        for at in rng.choice(150, rng.integers(0, 5), replace=False):
+            words[at] = f"edit{i}"
+        texts[i] = " ".join(words)
+    texts |= {1000 + i: f"{passage} " + " ".join(f"w{x}" for x in rng.integers(0, 10**6, 60)) for i in range(60)}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id int, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in similar_groups(frame, width=4, percent=85).collect()}
+    sets = {i: {tuple(t.split()[k:k + 4]) for k in range(len(t.split()) - 3)} for i, t in texts.items()}
+    group = {i: i for i in texts}
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            i = group[i]
+        return i
+    for a in texts:
+        for b in texts:
+            if a < b and len(sets[a] & sets[b]) * 100 >= 85 * len(sets[a] | sets[b]):
+                one, two = sorted((root(a), root(b)))
+                group[two] = one
+    assert found == {i: root(i) for i in texts}
