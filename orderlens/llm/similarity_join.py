@@ -35,6 +35,9 @@ COMMON = (8, 64, 512)
 # Buckets up to this size are compared whole.
 SMALL = 8
 
+# N-grams that a worker counts at a time.
+COUNTED = 500_000
+
 
 class _Sets:
     """Turns texts into sets of n-gram hashes, one sorted array each."""
@@ -55,13 +58,24 @@ class _Sets:
 
 def _common_grams(texts: DataFrame, width: int) -> list[np.ndarray]:
     """Bitmaps of the n-grams found in at least so many documents as ``COMMON`` says, counted over all documents."""
+    def counted(found: list[np.ndarray]) -> pa.RecordBatch:
+        gram, held = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(held)], ["gram", "held"])
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets = _Sets(width)
+        sets, found, size = _Sets(width), [], 0
         for batch in batches:
-            gram, held = np.unique(np.concatenate([*sets.of(batch["text"]), np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(held)], ["gram", "held"])
-
-    counts = texts.select("text").mapInArrow(tally, "gram bigint, held bigint").groupBy("gram").agg(F.sum("held").alias("held"))
+            for grams in sets.of(batch["text"]):
+                found.append(grams)
+                size += len(grams)
+                if size >= COUNTED:
+                    yield counted(found)
+                    found, size = [], 0
+        yield counted(found)
+
+    # Most n-grams are rare, so a second count before the shuffle would only fill memory.
+    counts = (texts.select("text").mapInArrow(tally, "gram bigint, held bigint").repartition("gram")
+              .groupBy("gram").agg(F.sum("held").alias("held")))
     common = saved(counts.where(F.col("held") >= COMMON[0]))
     return [bitmap_of(common.where(F.col("held") >= least).select("gram")) for least in COMMON]
 
