@@ -3,8 +3,9 @@
 Frequent lines are indexed by a minimal perfect hash, built in shards: it
 gives every indexed line a place of its own in an array without storing the
 lines.  The arrays hold a fingerprint, the number of documents with the line
-and the largest of them.  Documents look their lines up where they are read,
-so no text is shuffled.
+and the largest of them.  Hashes of lines that may be frequent travel to their
+shard and look themselves up there; only the numbers of lines to drop come
+back.  A shard whose lines are asked for very often is copied to several tasks.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmaps import bitmap_of, holds
 from orderlens.llm.words import mixed
 from orderlens.sources.scratch import saved
 
-# Lines per shard, and how many shards are loaded at a time: about 120 MB.
-SHARD, LOADED = 250_000, 20
+# Lines that a shard indexes, and about how many a task looks up in it.
+SHARD, PROBES = 250_000, 500_000
 
 WHITE = b" \t\n\x0b\f\r"
 CONTINUED = bytes(range(0x80, 0xC0))
@@ -94,7 +96,7 @@ def _hash(line: bytes, min_chars: int) -> int | None:
     return xxhash.xxh3_64_intdigest(key)
 
 
-def frequent_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
+def frequent_lines(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """``hash``, ``held`` (documents) and ``largest`` (document) of every line found in ``min_docs`` documents."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,27 +105,68 @@ def frequent_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int,
             sizes = np.fromiter(map(len, own), np.int64, len(own))
             hashes = np.fromiter((h for x in own for h in x), np.uint64, int(sizes.sum()))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch["id"].take(pa.array(np.repeat(np.arange(len(own)), sizes)))],
-                ["hash", "id"])
+                [pa.array(hashes.view(np.int64)), batch["owner"].take(pa.array(np.repeat(np.arange(len(own)), sizes)))],
+                ["hash", "owner"])
 
-    texts = docs.select(_owner(id_col).alias("id"), F.col(text_col).alias("text"))
-    return (texts.mapInArrow(lines, "hash bigint, id bigint").groupBy("hash")
-            .agg(F.count("*").alias("held"), F.max("id").alias("largest")).where(F.col("held") >= min_docs))
-
-
-def _owner(id_col: str):
-    return F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
+    return (texts.select("owner", "text").mapInArrow(lines, "hash bigint, owner bigint").groupBy("hash")
+            .agg(F.count("*").alias("held"), F.max("owner").alias("largest")).where(F.col("held") >= min_docs))
 
 
 def _shards(lines: DataFrame, n: int) -> DataFrame:
-    """The pickled arrays of each of ``n`` shards."""
+    """The pickled arrays of each of ``n`` shards, and in how many ``parts`` lines are looked up there."""
     def build(table: pa.Table) -> pa.Table:
         import pickle
         hashes, held, largest = (table[c].to_numpy() for c in ("hash", "held", "largest"))
-        shard = Shard.of(hashes.view(np.uint64), held, largest)
-        return pa.table({"shard": table["shard"][:1], "arrays": [pickle.dumps(shard)]})
-    return (lines.withColumn("shard", F.pmod("hash", F.lit(n)).cast("int"))
-            .groupBy("shard").applyInArrow(build, "shard int, arrays binary"))
+        arrays = pickle.dumps(Shard.of(hashes.view(np.uint64), held, largest))
+        return pa.table({"shard": table["shard"][:1], "parts": [int(held.sum()) // PROBES + 1], "arrays": [arrays]})
+    return (lines.withColumn("shard", _shard("hash", n))
+            .groupBy("shard").applyInArrow(build, "shard int, parts bigint, arrays binary"))
+
+
+def _shard(hash_col: str, n: int):
+    return F.pmod(hash_col, F.lit(n)).cast("int")
+
+
+def _candidates(texts: DataFrame, bitmap: np.ndarray, min_chars: int) -> DataFrame:
+    """``hash``, ``owner``, ``digest`` and ``line`` (its number in the text) of lines that may be frequent."""
+    frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            long = [(i, j, h) for i, text in enumerate(batch["text"].to_pylist())
+                    for j, line in enumerate((text or "").encode().split(b"\n")) if (h := _hash(line, min_chars)) is not None]
+            text, line, hashes = (np.fromiter((x[k] for x in long), t, len(long))
+                                  for k, t in enumerate((np.int64, np.int32, np.uint64)))
+            may = holds(frequent.value, hashes)
+            rows = pa.array(text[may])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[may].view(np.int64)), batch["owner"].take(rows), batch["digest"].take(rows), pa.array(line[may])],
+                ["hash", "owner", "digest", "line"])
+    return texts.mapInArrow(find, "hash bigint, owner bigint, digest bigint, line int")
+
+
+def _probe(lines: pa.Table, shard: pa.Table) -> pa.Table:
+    """The lines that the arrays of the shard tell to drop."""
+    import pickle
+    if not len(lines) or not len(shard):
+        return lines.slice(0, 0).select(["owner", "digest", "line"])
+    arrays = pickle.loads(shard["arrays"][0].as_py())
+    drop = arrays.dropped(lines["hash"].to_numpy().view(np.uint64), lines["owner"].to_numpy())
+    return lines.filter(pa.array(drop)).select(["owner", "digest", "line"])
+
+
+def shared_lines(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """``lines`` to drop, by number from 0, of texts (``owner``, ``digest``, ``text``) that have any."""
+    index = saved(frequent_lines(texts, min_chars, min_docs))
+    n = max(1, math.ceil(index.count() / SHARD))
+    shards = saved(_shards(index, n))
+    asked = (_candidates(texts, bitmap_of(index.select("hash")), min_chars).withColumn("shard", _shard("hash", n))
+             .join(shards.select("shard", "parts"), "shard")
+             .withColumn("part", F.pmod(F.xxhash64("owner", "digest", "line"), "parts").cast("int")))
+    copies = shards.select("shard", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"), "arrays")
+    dropped = (asked.select("shard", "part", "hash", "owner", "digest", "line").groupBy("shard", "part")
+               .cogroup(copies.groupBy("shard", "part")).applyInArrow(_probe, "owner bigint, digest bigint, line int"))
+    return dropped.groupBy("owner", "digest").agg(F.collect_set("line").alias("lines"))
 
 
 def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20,
@@ -137,43 +180,28 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Other columns stay as they are; ``counts`` adds ``n_lines`` and
     ``n_dropped``.  Null texts stay null, as one empty line.
     """
-    lines = saved(frequent_lines(docs, id_col, text_col, min_chars, min_docs))
-    n = max(1, math.ceil(lines.count() / SHARD))
-    shards = saved(_shards(lines, n))
-    zero = F.lit(0).cast("bigint")
-    docs = docs.withColumn("_owner", _owner(id_col)).withColumns({"_lines": zero, "_dropped": zero})
-    for first in range(0, n, LOADED):
-        rows = shards.where(F.col("shard").between(first, first + LOADED - 1)).collect()
-        loaded = docs.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["arrays"]) for r in rows})
-        docs = docs.mapInArrow(_probe(loaded, n, text_col, min_chars), docs.schema)
-    if counts:
-        docs = docs.withColumns({"n_lines": F.col("_lines"), "n_dropped": F.col("_dropped")})
-    return docs.drop("_owner", "_lines", "_dropped")
-
-
-def _probe(loaded, n: int, text_col: str, min_chars: int):
-    """Drops the lines that the loaded shards tell to drop, and counts them."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pickle
-        shards = {k: pickle.loads(v) for k, v in loaded.value.items()}
+    # The row travels whole, so that no helper column can clash with one of its own.
+    owner = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
+    texts = docs.select(owner.alias("owner"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"),
+                        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
+    drops = saved(shared_lines(texts.drop("row"), min_chars, min_docs))
+    marked = texts.join(drops, ["owner", "digest"], "left").select("row", "text", "lines")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else x.encode().split(b"\n") for x in batch[text_col].to_pylist()]
-            long = [(i, j, h) for i, lines in enumerate(texts) for j, line in enumerate(lines or ())
-                    if (h := _hash(line, min_chars)) is not None]
-            hashes = np.fromiter((x[2] for x in long), np.uint64, len(long))
-            owners = batch["_owner"].to_numpy()[np.fromiter((x[0] for x in long), np.int64, len(long))]
-            shard, drop = hashes.view(np.int64) % n, np.zeros(len(long), bool)
-            for k, arrays in shards.items():
-                own = np.flatnonzero(shard == k)
-                drop[own] = arrays.dropped(hashes[own], owners[own])
-            dropped = np.zeros(len(texts), np.int64)
-            for i, j, _ in (long[k] for k in np.flatnonzero(drop)):
-                texts[i][j] = None
-                dropped[i] += 1
-            kept = [None if lines is None else b"\n".join(x for x in lines if x is not None).decode() for lines in texts]
-            before = batch["_lines"].to_numpy()
-            new = {text_col: pa.array(kept, batch.schema.field(text_col).type),
-                   "_lines": pa.array(np.where(before > 0, before, [len(x) if x else 1 for x in texts])),
-                   "_dropped": pa.array(batch["_dropped"].to_numpy() + dropped)}
-            yield pa.RecordBatch.from_arrays([new.get(c, batch[c]) for c in batch.schema.names], batch.schema.names)
-    return run
+            kept = []
+            for text, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist(), strict=True):
+                if lines:
+                    gone = set(lines)
+                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
+                kept.append(text)
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, batch["text"].type), batch["n_lines"], batch["n_dropped"]],
+                                             ["row", "text", "n_lines", "n_dropped"])
+
+    numbers = {"n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) + 1,
+               "n_dropped": F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0))}
+    counted = marked.select("row", "text", "lines", *[x.cast("bigint").alias(c) for c, x in numbers.items()])
+    done = counted.mapInArrow(cut, counted.drop("lines").schema)
+    names = [c for c in docs.columns if not (counts and c in numbers)]
+    return done.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in names],
+                       *(numbers if counts else []))
