@@ -1,8 +1,9 @@
 """Bring chat records of different layouts into one turn list and one training text.
 
-Each record is a ``VARIANT`` value.  The nested field paths of a record are
-hashed, and the hash selects a declarative ``Layout`` that says where its
-turns are.  Turns are then written with marks around them:
+Each record is a ``VARIANT`` value.  Its nested field paths are hashed, and the
+hashes select a declarative ``Layout`` that says where its turns are: the
+first one whose own paths the record has.  Further fields, such as an id,
+change nothing.  Turns are then written with marks around them:
 
     <|im_start|>ROLE
     TEXT<|im_end|>
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +24,17 @@ START, END = "<|im_start|>", "<|im_end|>\n"
 TURNS = "array<struct<role:string,text:string>>"
 
 
-def _paths(example: object) -> str:
-    """Field paths of an example record, written as Spark writes a variant's schema but without leaf types."""
+# Parts of a variant's schema: quoted and plain field names, what opens and closes a value, and plain types.
+SCHEMA_PARTS = r"`(?:[^`]|``)*`: |[^<>:, ]+: |OBJECT<|ARRAY<|>|[A-Z_]+(?:\([0-9, ]+\))?"
+
+
+def _paths(example: object, path: tuple[str, ...] = ()) -> list[str]:
+    """Field paths of an example record, as ``field_paths`` names them."""
     if isinstance(example, dict):
-        return "OBJECT<" + ", ".join(f"{k}: {_paths(v)}" for k, v in sorted(example.items())) + ">"
+        return [p for name, value in example.items() for p in _paths(value, (*path, name))]
     if isinstance(example, list):
-        return f"ARRAY<{_paths(example[0])}>"
-    return "_"
+        return _paths(example[0], (*path, "[]"))
+    return [".".join(path)]
 
 
 @dataclass(frozen=True)
@@ -41,9 +45,10 @@ class Layout:
     example: dict
     turns: Callable[[Column], Column]
 
-    @property
-    def fingerprint(self) -> str:
-        return sha256(_paths(self.example).encode()).hexdigest()
+    def fits(self, hashes: Column) -> Column:
+        """Whether a record with these path hashes has all fields of the layout."""
+        own = F.array(*[F.xxhash64(F.lit(path)) for path in _paths(self.example)])
+        return F.size(F.array_except(own, hashes)) == 0
 
 
 def _field(record: Column, name: str) -> Column:
@@ -90,10 +95,30 @@ LAYOUTS = (
 )
 
 
-def schema_fingerprint(record: Column) -> Column:
-    """SHA-256 of a record's nested field paths; value types and nulls do not change it."""
-    leaf = r"(?<=[<] ?|: )(?!OBJECT<|ARRAY<|_)[A-Z_]+(\([0-9, ]+\))?(?=[,>])"
-    return F.sha2(F.regexp_replace(F.schema_of_variant(record), leaf, "_"), 256)
+def field_paths(record: Column) -> Column:
+    """Paths of a record's values, such as ``turns.[].text``; value types and nulls do not change them."""
+    def step(state: Column, part: Column) -> Column:
+        path, found = state["path"], state["found"]
+        name, opens = part.endswith(": "), part.endswith("<")
+        inner = (F.when(name, F.concat(path, F.array(F.left(part, F.length(part) - 2))))
+                 .when(part == "ARRAY<", F.concat(path, F.array(F.lit("[]")))).when(opens, path)
+                 .otherwise(F.slice(path, F.lit(1), F.greatest(F.size(path) - 1, F.lit(0)))))
+        value = ~name & ~opens & (part != ">")
+        return F.struct(inner.alias("path"), F.when(value, F.concat(found, F.array(F.array_join(path, "."))))
+                        .otherwise(found).alias("found"))
+
+    none = F.array().cast("array<string>")
+    parts = F.regexp_extract_all(F.schema_of_variant(record), F.lit(SCHEMA_PARTS), F.lit(0))
+    return F.aggregate(parts, F.struct(none.alias("path"), none.alias("found")), step, lambda state: state["found"])
+
+
+def unread_layouts(records: DataFrame, record_col: str = "record", layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
+    """``paths`` of records that no layout fits, and how many ``records`` have just these; null records have none."""
+    paths = F.array_sort(F.coalesce(field_paths(F.col(record_col)), F.array().cast("array<string>")))
+    known = F.lit(False)
+    for layout in layouts:
+        known |= layout.fits(F.transform("paths", lambda p: F.xxhash64(p)))
+    return records.select(paths.alias("paths")).groupBy("paths").agg(F.count("*").alias("records")).where(~known)
 
 
 def escaped(text: Column) -> Column:
@@ -119,14 +144,14 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
 
     ``loss_mask`` has one entry per turn: how many characters (code points) of
     the formatted text to skip, and how many to train on after them.  Null
-    roles and texts count as empty.  A record of an unknown layout, or null,
-    gets a null layout, an empty text and an empty mask.  Repeated records
-    are formatted each; other columns are ignored.
+    roles and texts count as empty.  A record that no layout fits, or null,
+    gets a null layout, an empty text and an empty mask; ``unread_layouts``
+    lists these.  Repeated records are formatted each; other columns are ignored.
     """
     record = F.col(record_col)
     layout, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for known in layouts:
-        found = F.col("_fingerprint") == known.fingerprint
+    for known in reversed(layouts):
+        found = known.fits(F.col("_hashes"))
         layout = F.when(found, known.name).otherwise(layout)
         turns = F.when(found, known.turns(record).cast(TURNS)).otherwise(turns)
 
@@ -142,7 +167,7 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", record_col: str =
                         F.when(turn["loss"], body).otherwise(0).alias("train"))
 
     none = F.array().cast("array<struct<head:string,body:string,loss:boolean>>")
-    return (records.select(F.col(id_col), record, schema_fingerprint(record).alias("_fingerprint"))
+    return (records.select(F.col(id_col), record, F.transform(field_paths(record), lambda p: F.xxhash64(p)).alias("_hashes"))
             .select(id_col, layout.alias("layout"), turns.alias("_turns"))
             .select(id_col, "layout", F.coalesce(F.transform("_turns", written), none).alias("_written"))
             .select(id_col, "layout",

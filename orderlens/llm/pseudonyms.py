@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # What a secret is assigned to, and the way to the value.
 ASSIGNED = r"""(?i:token|secret|password|passwd|key)["']? ?[=:] ?["']?"""
+# A value that is too short to tell by its length: after a clear name, six characters or more with a digit or sign
+# among them, so that prose after a colon stays.  Signs that end a sentence or a quotation do not belong to it.
+SHORT_SECRET = (r"""(?i:token|secret|password|passwd|(?<=api|[_-])key)["']? ?[=:] ?["']?(?!https?:)"""
+                r"""(?=[^\s"'<>,;]{0,64}[0-9!@#$%^&*?+=_~-])[^\s"'<>,;]{6,}(?<![.:)])""")
 IP = rf"(?<![\d.]){OCTET}(?:\.{OCTET}){{3}}(?!\.?\d)"
 YEAR, DAY = r"(?:19|20)\d\d", r"(?:0?[1-9]|[12]\d|3[01])"
 # Day and month in either order, with the same sign twice.
@@ -30,7 +34,7 @@ DAY_FIRST = rf"(?<![\d./])(?:{'|'.join(f'{DAY}{sign}{DAY}{sign}{YEAR}' for sign
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?:[ .-]?\(0\))?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    "secret": ASSIGNED + "[A-Za-z0-9_+/-]{16}[A-Za-z0-9_+/.=~-]*(?<![.~])",
+    "secret": SHORT_SECRET + "|" + ASSIGNED + "[A-Za-z0-9_+/-]{16}[A-Za-z0-9_+/.=~-]*(?<![.~])",
     "ip": IP,
     # An address or date after the number does not belong to it.
     "phone": r"(?<![\d+])(?:(?:\+?1[ .-]?|\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -137,6 +141,15 @@ def _date(key: str, found: Column) -> Column:
         F.transform(F.array(clear), written)[0])
 
 
+def _ssn(key: str, digits: Column) -> Column:
+    """Another valid social-security number: invalid ones are permuted on until they are valid."""
+    def valid(x: Column) -> Column:
+        return x.rlike("^(?!000|666|9)...(?!00)..(?!0000)")
+    # A step ends the way with a chance of 8 in 9, so 32 are enough.
+    return F.aggregate(F.array(*map(F.lit, range(32))), _permuted_digits(key, "ssn", digits), lambda at, _: F.when(
+        valid(at), at).otherwise(_permuted_digits(key, "ssn", at)))
+
+
 def _ip(key: str, found: Column) -> Column:
     part = F.transform(F.split(found, r"\."), lambda x: x.cast("int"))
     pair = _permuted(key, F.lit("ip"), part[0] * 256 + part[1], part[2] * 256 + part[3], (F.lit(65536), F.lit(65536)))
@@ -176,7 +189,7 @@ def _number(key: str, found: Column) -> Column:
             F.greatest(size - 10, F.lit(0)))
         phone = F.transform(F.array(country), lambda n: F.concat(
             F.left(digits, n), _permuted_digits(key, "phone", F.right(digits, size - n))))[0]
-        return (F.when(whole("phone"), phone).when(whole("ssn"), _permuted_digits(key, "ssn", digits))
+        return (F.when(whole("phone"), phone).when(whole("ssn"), _ssn(key, digits))
                 .when(_luhn_sum(digits) % 10 == 0, _card(key, digits)).otherwise(digits))
 
     return (F.when(~found.rlike("^[+(0-9]"), _secret(key, found)).when(whole("ip"), _ip(key, found))
@@ -190,23 +203,23 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", count_col:
     ``count_col`` adds how many values were replaced.  Null texts stay null,
     with no values.  ``key`` is the secret that pseudonyms depend on.
     """
-    text = F.col(text_col)
-
     def renamed(named: Callable[[str, Column], Column]) -> Callable[[Column], Column]:
         return lambda x: F.struct(x.alias("old"), named(key, x).alias("new"))
 
-    marked = docs.select("*", F.struct(text.alias("text"), F.lit(0).cast("bigint").alias("n")).alias("_done"))
+    # The row travels whole, so that no helper column can clash with one of its own.
+    marked = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"),
+                         F.struct(F.col(text_col).alias("text"), F.lit(0).cast("bigint").alias("n")).alias("done"))
     for pattern, named, may in ((PATTERNS["email"], _email, "@"), (NUMBERS, _number, "[0-9=:]")):
-        now = F.col("_done.text")
+        now = F.col("done.text")
         found = F.when(now.rlike(may) & now.rlike(pattern), F.transform(
             F.regexp_extract_all(now, F.lit(pattern), F.lit(0)),
             renamed(named)))
-        marked = marked.withColumn("_found", found)
-        parts = F.zip_with(F.split(now, pattern, -1), F.col("_found.new"),
+        marked = marked.withColumn("found", found)
+        parts = F.zip_with(F.split(now, pattern, -1), F.col("found.new"),
                            lambda between, name: F.concat(between, F.coalesce(name, F.lit(""))))
-        changed = F.size(F.filter("_found", lambda x: x["old"] != x["new"]))
-        marked = marked.withColumn("_done", F.when(F.col("_found").isNull(), F.col("_done")).otherwise(
-            F.struct(F.array_join(parts, "").alias("text"), (F.col("_done.n") + changed).alias("n"))))
-    order = {text_col: F.col("_done.text"), **({count_col: F.col("_done.n")} if count_col else {})}
+        changed = F.size(F.filter("found", lambda x: x["old"] != x["new"]))
+        marked = marked.withColumn("done", F.when(F.col("found").isNull(), F.col("done")).otherwise(
+            F.struct(F.array_join(parts, "").alias("text"), (F.col("done.n") + changed).alias("n"))))
+    own = {text_col: F.col("done.text"), **({count_col: F.col("done.n")} if count_col else {})}
     names = [*docs.columns, *([count_col] if count_col and count_col not in docs.columns else [])]
-    return marked.select([order[c].alias(c) if c in order else F.col(f"`{c}`") for c in names])
+    return marked.select([(own[c] if c in own else F.col("row").getField(c)).alias(c) for c in names])
