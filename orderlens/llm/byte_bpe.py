@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.recent import Recent
+from orderlens.llm.words import small
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -63,7 +64,7 @@ def _with_ids(df: DataFrame, ranks: bytes, pattern: str) -> DataFrame:
     """Replace the last column, ``piece``, by its ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _known(ranks, pattern)
-        for batch in batches:
+        for batch in small(batches):
             ids = [b"".join(map(known.__getitem__, STRETCH.findall(x or ""))) for x in batch["piece"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(ids, pa.binary())],
                                              [*batch.schema.names[:-1], "ids"])
@@ -119,7 +120,7 @@ def decode(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _tokens(ranks).__getitem__
-        for batch in batches:
+        for batch in small(batches):
             texts = [None if x is None else b"".join(map(token, memoryview(x).cast("I"))) for x in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())],
                                              [batch.schema.names[0], "decoded"])

@@ -38,7 +38,7 @@ def _blocks(batch: pa.RecordBatch, rolling: Rolling) -> Iterator[tuple[Block, np
     """Blocks of texts, with each word's text number, its hash within the language, and whether the next word follows it."""
     seeds = np.array([xxhash.xxh3_64_intdigest(x) for x in batch["lang"].to_pylist()], np.uint64)
     row = 0
-    for block in word_blocks(batch["text"], lower=True, rolling=rolling, letters=LETTERS):
+    for block in word_blocks(batch["text"], lower=True, rolling=rolling, letters=LETTERS, size=1 << 20):
         text = np.repeat(np.arange(row, row + len(block)), np.diff(block.bounds))
         breaks = np.cumsum(BREAK[block.data])[block.starts]
         follows = np.zeros(len(text), bool)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.bitmaps import bitmap_of, holds
-from orderlens.llm.words import mixed
+from orderlens.llm.words import mixed, small
 from orderlens.sources.scratch import saved
 
 # Lines that a shard indexes, and about how many a task looks up in it.
@@ -99,7 +99,7 @@ def _hash(line: bytes, min_chars: int) -> int | None:
 def frequent_lines(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """``hash``, ``held`` (documents) and ``largest`` (document) of every line found in ``min_docs`` documents."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             own = [{h for line in (text or "").encode().split(b"\n") if (h := _hash(line, min_chars)) is not None}
                    for text in batch["text"].to_pylist()]
             sizes = np.fromiter(map(len, own), np.int64, len(own))
@@ -132,7 +132,7 @@ def _candidates(texts: DataFrame, bitmap: np.ndarray, min_chars: int) -> DataFra
     frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             long = [(i, j, h) for i, text in enumerate(batch["text"].to_pylist())
                     for j, line in enumerate((text or "").encode().split(b"\n")) if (h := _hash(line, min_chars)) is not None]
             text, line, hashes = (np.fromiter((x[k] for x in long), t, len(long))
@@ -188,7 +188,7 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     marked = texts.join(drops, ["owner", "digest"], "left").select("row", "text", "lines")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small(batches):
             kept = []
             for text, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist(), strict=True):
                 if lines:

@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from orderlens.llm.byte_bpe import SPACE
 from orderlens.llm.recent import Recent
+from orderlens.llm.words import small
 
 # Control characters that Python's split takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -33,7 +34,7 @@ class _Pieces(Recent):
     """Packed ids of each pre-token, from the tokenizer's own model."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(limit=200_000)
+        super().__init__(limit=100_000)
         self.model = tokenizer.model
 
     def make(self, piece: str) -> bytes:
@@ -44,7 +45,7 @@ class WordIds(Recent):
     """Packed ids of each word, for tokenizers that drop white space."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__(limit=200_000)
+        super().__init__(limit=100_000)
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.pieces = _Pieces(tokenizer)
         self.letters, self.plain = self._plain_words()
@@ -168,7 +169,7 @@ def packed_sequences(docs: DataFrame, tokenizer: bytes, id_col: str = "doc_id",
                 [pa.array(doc, id_type), pa.array(start, pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary()),
                  *(pa.array(x, pa.int64()) for x in (total, sequence, offset))], [id_col, *names])
 
-        for batch in batches:
+        for batch in small(batches):
             id_type = batch.column(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch["text"].to_pylist(), strict=True):
                 packer.add(doc, np.frombuffer(word_ids.of(text or "") + end, np.uint32))

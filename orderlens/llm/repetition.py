@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.words import LETTER, Block, Rolling, mixed, word_blocks
+from orderlens.llm.words import LETTER, Block, Rolling, mixed, small, word_blocks
 
 SYMBOL = np.zeros(256, bool)
 SYMBOL[list(b"#*$%&|<>")] = True
@@ -123,7 +123,7 @@ def repetition_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
-        for batch in batches:
+        for batch in small(batches):
             if found := _of_texts(batch.column(1), rules, rolling):
                 yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found.values())],
                                                  [batch.schema.names[0], *found])
@@ -134,7 +134,7 @@ def without_repetitive(docs: DataFrame, text_col: str = "text", rules: Rules = R
     """The rows of ``docs`` whose text is kept, with all their columns."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling()
-        for batch in batches:
+        for batch in small(batches):
             if found := _of_texts(batch[text_col], rules, rolling):
                 yield batch.filter(pa.array(found["kept"]))
     return docs.mapInArrow(run, docs.schema)

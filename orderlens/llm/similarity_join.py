@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bitmaps import bitmap_of, holds
 from orderlens.llm.components import connected_components
-from orderlens.llm.words import Rolling, mixed, word_blocks
+from orderlens.llm.words import Rolling, mixed, small, word_blocks
 from orderlens.sources.scratch import saved
 
 # N-grams in at least so many documents come after all rarer ones.
@@ -64,7 +64,7 @@ def _common_grams(texts: DataFrame, width: int) -> list[np.ndarray]:
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, found, size = _Sets(width), [], 0
-        for batch in batches:
+        for batch in small(batches):
             for grams in sets.of(batch["text"]):
                 found.append(grams)
                 size += len(grams)
@@ -93,7 +93,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
             keys = (rank << np.uint64(57)) | (mixed(grams, order) >> np.uint64(7))
             return np.partition(keys, keep - 1)[:keep] if len(grams) else keys
 
-        for batch in batches:
+        for batch in small(batches):
             found = [*sets.of(batch["text"])]
             yield pa.RecordBatch.from_arrays([
                 batch["id"], pa.array(map(len, found), pa.int64()),
@@ -108,7 +108,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
 def _grams(texts: DataFrame, width: int) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _Sets(width)
-        for batch in batches:
+        for batch in small(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([x.view(np.int64) for x in sets.of(batch["text"])], pa.list_(pa.int64()))],
                 ["id", "grams"])

@@ -17,7 +17,8 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 
-BLOCK = 1 << 20
+# Bytes of text that are taken at a time: for hashing, and from a batch.
+BLOCK, PART = 1 << 18, 1 << 22
 
 LETTER = np.ones(256, bool)
 LETTER[[9, 10, 11, 12, 13, 32]] = False
@@ -25,6 +26,15 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in parts of about ``PART`` bytes, so that a worker's memory does not grow with Spark's batches."""
+    for batch in batches:
+        rows = max(1, len(batch) * PART // max(1, batch.nbytes))
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def mixed(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values one to one; each seed gives another order."""
     x = values ^ np.uint64(seed * BASE % 2**64)
@@ -77,8 +87,8 @@ class Block:
 
 
 def word_blocks(texts: pa.Array, lower: bool = False, rolling: Rolling | None = None,
-                letters: np.ndarray = LETTER) -> Iterator[Block]:
-    """The words of all ``texts``, in blocks of whole texts of about a megabyte; a null text has none.
+                letters: np.ndarray = LETTER, size: int = BLOCK) -> Iterator[Block]:
+    """The words of all ``texts``, in blocks of whole texts of about ``size`` bytes; a null text has none.
 
     ``letters`` tells for each byte whether it belongs to a word.
     """
@@ -88,7 +98,7 @@ def word_blocks(texts: pa.Array, lower: bool = False, rolling: Rolling | None =
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8) if len(texts) else None
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
         own, cuts = data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         own = LOWER[own] if lower else own
         letter = letters[own]
