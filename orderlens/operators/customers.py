@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +54,27 @@ def customer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFr
     return (active.withColumn("cohort_size", size)
             .select(name.alias("cohort_month"), "months_since", "cohort_size", "active",
                     (F.col("active") / F.col("cohort_size")).alias("retention")))
+
+
+def _plain_name(names: pd.Series) -> pd.Series:
+    """Names in lower case, without accents, and with single spaces between words."""
+    def plain(name: str) -> str:
+        parts = unicodedata.normalize("NFD", name.lower())
+        return " ".join("".join(c for c in parts if not unicodedata.combining(c)).split())
+    return names.map(plain)
+
+
+def city_spellings(customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Every written city name with its ``uses``, the key of its place and the place's usual spelling.
+
+    Names that differ only in case, accents or white space are one place.  Spark
+    has no function for accents, so distinct names, counted before, pass through Python.
+    """
+    written = (customers.select(F.col("customer_city").alias("written_city"))
+               .unionByName(sellers.select(F.col("seller_city").alias("written_city"))).where("written_city is not null"))
+    names = written.groupBy("written_city").agg(F.count(F.lit(1)).alias("uses"))
+    names = names.withColumn("city_key", F.pandas_udf(_plain_name, "string")("written_city"))
+    spelt = F.regexp_replace("written_city", r"^(?U:\s)+|(?U:\s)+$", "")
+    usual = (names.groupBy("city_key", spelt.alias("spelling")).agg(F.sum("uses").alias("held"))
+             .groupBy("city_key").agg(F.min_by("spelling", F.struct(-F.col("held"), "spelling")).alias("city")))
+    return names.join(usual, "city_key").select("written_city", "uses", "city_key", "city")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.features import add_features
@@ -40,3 +40,35 @@ def known_and_open(fact: DataFrame, open_lines: DataFrame) -> DataFrame:
     """
     known = fact.where(F.col("order_delivered_customer_date").isNotNull()).withColumn("is_train", F.lit(True))
     return attach_train_stats(known.unionByName(open_lines.withColumn("is_train", F.lit(False))))
+
+
+def daily_order_backlog(orders: DataFrame) -> DataFrame:
+    """Per calendar day: orders under way at the midnight that ends it, and those past their promised date.
+
+    An order is under way from its purchase to its delivery; without a delivery
+    time, as long as its status says so, and else not at all.  Every order
+    adds one on its first day and takes one away on its day of delivery, so only
+    these changes are added up, never orders times days.  The running sums go over
+    one row per day.  Copies of an order count once.
+    """
+    bought, delivered, promised = (F.to_date(c) for c in (
+        "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"))
+    days = orders.agg(F.min(bought).alias("first"), F.max(bought).alias("last"))
+    known = F.col("order_delivered_customer_date").isNotNull() | F.col("order_status").isin(*UNDER_WAY)
+    spans = (orders.where(known).groupBy("order_id").agg(
+        F.min(bought).alias("start"), F.min(delivered).alias("end"), F.min(promised).alias("due"))
+        .where("end is null or end > start").withColumn("late", F.greatest("start", "due")))
+
+    def change(day: str, opened: int, overdue: int, when: str = "true") -> Column:
+        return F.when(F.expr(f"{day} is not null and {when}"), F.struct(
+            F.col(day).alias("day"), F.lit(opened).alias("opened"), F.lit(overdue).alias("overdue")))
+
+    late = "due is not null and (end is null or end > late)"
+    changes = spans.select(F.explode(F.array_compact(F.array(
+        change("start", 1, 0), change("end", -1, 0), change("late", 0, 1, late), change("end", 0, -1, late)))).alias("c"))
+    every = days.select(F.explode(F.sequence("first", "last")).alias("day"))
+    totals = (changes.select("c.*").groupBy("day").agg(F.sum("opened").alias("opened"), F.sum("overdue").alias("overdue")))
+    so_far = Window.orderBy("day")
+    return every.join(totals, "day", "left").select(
+        "day", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).alias(name)
+                 for c, name in (("opened", "open_orders"), ("overdue", "overdue_orders"))])

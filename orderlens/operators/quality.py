@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.sources.marketplace import Marketplace
@@ -85,3 +85,34 @@ def untranslated_categories(m: Marketplace, lines: DataFrame) -> DataFrame:
     return (products.join(line_counts, "product_category_name", "left")
             .select("product_category_name", "products",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+
+
+def column_profile(name: str, table: DataFrame) -> DataFrame:
+    """One row per column of ``table``: its gaps, about how many values it has, and their extremes.
+
+    All columns are measured in one pass.  ``distinct_values`` comes from a
+    sketch with a standard error of 1 percent.  NaN counts as one value and takes
+    no part in extremes; types without an order that means something have none.
+    """
+    def measures(column: str, kind: str) -> Column:
+        value = F.col(f"`{column}`")
+        number = kind.split("(")[0] in ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
+        nan = F.isnan(value) if kind in ("float", "double") else F.lit(False)
+        # Adding 0 makes one value of 0.0 and -0.0.
+        plain = F.when(~nan, value + 0 if kind in ("float", "double") else value)
+
+        def extreme(which, type_: str, holds: bool, of: Column = plain) -> Column:
+            return (which(of) if holds else F.lit(None)).cast(type_)
+        time, text = kind.startswith("timestamp"), kind == "string"
+        return F.struct(
+            F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"), F.count_if(nan).alias("nan_count"),
+            (F.approx_count_distinct(plain, 0.01) + F.max(F.coalesce(nan, F.lit(False)).cast("int"))).alias("distinct_values"),
+            extreme(F.min, "double", number).alias("min_number"), extreme(F.max, "double", number).alias("max_number"),
+            extreme(F.min, "timestamp_ntz", time).alias("min_time"), extreme(F.max, "timestamp_ntz", time).alias("max_time"),
+            extreme(F.min, "int", text, F.length(plain) if text else plain).alias("min_length"),
+            extreme(F.max, "int", text, F.length(plain) if text else plain).alias("max_length"))
+
+    found = table.agg(F.array(*[measures(c, kind) for c, kind in table.dtypes]).alias("columns"))
+    return (found.select(F.lit(name).alias("table_name"), F.explode("columns").alias("c")).select("table_name", "c.*")
+            .withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0).cast("bigint"))))

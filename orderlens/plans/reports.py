@@ -8,13 +8,16 @@ that saves the same table cannot change the answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics, baskets, catalog, customers, marts, metrics, quality, risk, training
+from orderlens.operators import analytics, baskets, catalog, customers, marts, metrics, open_orders, quality, risk, training
 from orderlens.operators.order_lines import bad_line_quarantine, clean_order_lines, order_lines_from_sources
 from orderlens.plans.context import order_data
 from orderlens.plans.monthly import save_by_month
 from orderlens.sources.catalog import read_crawl_catalog, read_listing_catalog
+from orderlens.sources.marketplace import SCHEMAS
 
 
 def _publish(spark: SparkSession, folder: str, df: DataFrame, table: str) -> DataFrame:
@@ -338,6 +341,22 @@ def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_address_history(m.orders, m.customers)
 
 
+def daily_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return open_orders.daily_order_backlog(order_data(spark, folder).market.orders)
+
+
+def city_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    m = order_data(spark, folder).market
+    return customers.city_spellings(m.customers, m.sellers)
+
+
+def raw_table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every column of the marketplace tables and the two crawls, as they are stored."""
+    return reduce(DataFrame.unionByName, [
+        quality.column_profile(name, spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+        for name in (*SCHEMAS, "catalog_listings", "catalog_crawl")])
+
+
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     m = order_data(spark, folder).market
     return customers.customer_cohort_retention(m.orders, m.customers)

@@ -714,3 +714,30 @@ SELECT source, product_key, title, category, brand, price, CASE WHEN full_price
        CASE WHEN rating > 0 THEN rating END AS rating, reviews
 FROM typed
 """
+
+DAILY_ORDER_BACKLOG_SQL = """
+WITH placed AS (
+  SELECT DISTINCT order_id, order_purchase_timestamp AS bought, order_delivered_customer_date AS delivered,
+         order_estimated_delivery_date AS promised, order_status AS status
+  FROM shop_orders),
+days AS (
+  SELECT CAST(unnest(generate_series(min(CAST(bought AS DATE)), max(CAST(bought AS DATE)), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM placed)
+SELECT day, count(order_id) AS open_orders, count(order_id) FILTER (promised < day + INTERVAL 1 DAY) AS overdue_orders
+FROM days LEFT JOIN placed ON bought < day + INTERVAL 1 DAY
+ AND (delivered >= day + INTERVAL 1 DAY
+      OR (delivered IS NULL AND status IN ('created', 'approved', 'invoiced', 'processing', 'shipped')))
+GROUP BY day
+"""
+
+CITY_SPELLINGS_SQL = """
+WITH names AS (
+  SELECT written_city, count(*) AS uses, trim(regexp_replace(strip_accents(lower(written_city)), '\\s+', ' ', 'g')) AS city_key
+  FROM (SELECT customer_city AS written_city FROM shop_customers UNION ALL SELECT seller_city FROM shop_sellers)
+  WHERE written_city IS NOT NULL GROUP BY written_city),
+spellings AS (SELECT city_key, trim(written_city) AS city, sum(uses) AS held FROM names GROUP BY ALL),
+usual AS (
+  SELECT city_key, city FROM spellings
+  QUALIFY row_number() OVER (PARTITION BY city_key ORDER BY held DESC, city) = 1)
+SELECT written_city, uses, city_key, city FROM names JOIN usual USING (city_key)
+"""

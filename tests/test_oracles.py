@@ -23,6 +23,8 @@ CASES = {
         ("customer_cohort_retention", "customer_cohort_retention", "CUSTOMER_COHORT_RETENTION_SQL"),
         ("products_bought_together", "products_bought_together", "PRODUCTS_BOUGHT_TOGETHER_SQL"),
         ("unified_product_catalog", "unified_product_catalog", "UNIFIED_PRODUCT_CATALOG_SQL"),
+        ("daily_order_backlog", "daily_order_backlog", "DAILY_ORDER_BACKLOG_SQL"),
+        ("city_spellings", "city_spellings", "CITY_SPELLINGS_SQL"),
         ("wide_order_lines", "wide_order_lines", "WIDE_ORDER_LINES_SQL"),
         ("clean_order_lines", "clean_order_lines_report", "CLEAN_ORDER_LINES_SQL"),
         ("clean_wide_lines", "clean_wide_lines", "CLEAN_ORDER_LINES_SQL"),
