@@ -222,6 +222,28 @@ SELECT order_id, product_id, is_train, {", ".join(_INPUTS)}, is_delayed, class_w
 FROM ({MODEL_FRAME_SQL}) mf
 """
 
+_LONG_INPUTS = " UNION ALL ".join(
+    f"SELECT purchase_month, '{c}' AS input, CAST({c} AS DOUBLE) AS value FROM monthly" for c in _INPUTS)
+
+MODEL_INPUT_DRIFT_SQL = f"""
+WITH monthly AS (
+  SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month, mi.*
+  FROM ({MODEL_INPUT_ROWS_SQL}) mi
+  JOIN (SELECT order_id, product_id, order_purchase_timestamp FROM {_FACT}) f USING (order_id, product_id)
+  WHERE order_purchase_timestamp IS NOT NULL
+), long AS ({_LONG_INPUTS}), months AS (SELECT DISTINCT purchase_month AS m FROM monthly), shares AS (
+  SELECT m, input,
+         count(*) FILTER (WHERE purchase_month = m) OVER upto AS now,
+         count(*) FILTER (WHERE purchase_month < m) OVER upto AS before,
+         count(*) FILTER (WHERE purchase_month = m) OVER whole AS lines,
+         count(*) FILTER (WHERE purchase_month < m) OVER whole AS earlier_lines
+  FROM long JOIN months ON purchase_month <= m
+  WINDOW upto AS (PARTITION BY m, input ORDER BY value), whole AS (PARTITION BY m, input)
+)
+SELECT m AS purchase_month, input, lines, earlier_lines, max(abs(now / lines - before / earlier_lines)) AS distance
+FROM shares WHERE earlier_lines > 0 GROUP BY ALL
+"""
+
 STAND_IN_PREDICTIONS_SQL = f"""
 SELECT order_id, seller_id, product_category_name_english,
        CASE WHEN p > 0.5 THEN 1.0 ELSE 0.0 END AS prediction,

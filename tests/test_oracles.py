@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from orderlens.plans import jobs, reports, reports_sql
+from orderlens.plans import forecasts, jobs, reports, reports_sql
 
 # Report name -> (builder, SQL statement of its result).
 CASES = {
@@ -100,6 +100,7 @@ CASES = {
     ]
 }
 CASES["descriptive_report"] = (jobs.descriptive_report, reports_sql.DESCRIPTIVE_REPORT_SQL)
+CASES["model_input_drift"] = (forecasts.model_input_drift, reports_sql.MODEL_INPUT_DRIFT_SQL)
 CASES["warehouse_roundtrip"] = (jobs.warehouse_roundtrip, reports_sql.WAREHOUSE_ROUNDTRIP_SQL)
 
 
