@@ -10,7 +10,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlens.functions.columns import calendar_days, money_sum, plain_number, split_bucket
+from orderlens.functions.columns import calendar_days, money_sum, packed, plain_number, split_bucket, unpacked
 
 PLAIN = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
 WHOLE = re.compile(r"([+-]?[0-9]+)(\.0+)?")
@@ -72,3 +72,12 @@ def test_money_sum_is_exact_and_null_when_empty(spark):
     df = spark.createDataFrame([(0.1,), (0.2,), (None,)] * 1000, "m double")
     assert df.agg(money_sum("m").alias("s")).first().s == 300.0
     assert df.where("m IS NULL").agg(money_sum("m").alias("s")).first().s is None
+
+
+def test_packed_texts(spark):
+    ids = ["", "0a", "0A", "\n", "a", "abc", "é", "00", "01" * 16, "x" * 16, "0123456789abcdef", None, " 0a"]
+    rows = spark.createDataFrame([(x,) for x in ids], "id string").select("id", packed("id").alias("data"))
+    found = rows.select("id", "data", unpacked("data").alias("back")).collect()
+    assert [r["back"] for r in found] == ids
+    assert len({r["data"] and bytes(r["data"]) for r in found}) == len(ids)
+    assert len(found[8]["data"]) == 17

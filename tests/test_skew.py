@@ -74,3 +74,10 @@ def test_per_seller_reports_on_skewed_lines(spark, skewed):
     assert {r.seller_id: r["count"] for r in lines} == {k: v.lines for k, v in cards.items()}
     states = analytics.delivery_time_estimate_error(fact, skewed.sellers).collect()
     assert sum(r.delivered_lines for r in states) == fact.where("order_delivered_customer_date IS NOT NULL").count()
+
+
+def test_wide_lines_do_not_move(spark, sf001):
+    with conf(spark, spark__sql__autoBroadcastJoinThreshold="10000"):
+        plan = order_lines_from_sources(load_marketplace(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    last = next(line for line in plan.splitlines() if "SortMergeJoin" in line)
+    assert "SortMergeJoin [order_id#" in last and "Exchange hashpartitioning" not in plan[:plan.index(last)]
