@@ -1,14 +1,13 @@
 """Find word sequences that occur together more often than their parts would suggest.
 
-Every word of a text starts one window: the word and the three after it,
-padded with nulls where the sentence part ends.  A phrase occurs as often as
-windows begin with it, so only these longest windows are counted; a rollup
-over the window's columns then adds up all shorter phrases.
-
-Most windows are rare, and a phrase with a rare pair or triple of words in it is
-rare as well.  So hashes of these are counted first, and a window ends before
-one that is too rare.  The frequent ones are kept as bitmaps of fixed size: where
-two share a bit, a window stays longer than it needs to, which changes no count.
+Every word of a text starts phrases of one to four words, as far as the sentence
+part goes.  Equal phrases of a block of texts are counted there, so each leaves
+it once, as one string with its number.
+
+Most phrases are rare, and one with a rare pair or triple of words in it is rare
+as well.  So hashes of these are counted first, and no phrase goes on past one
+that is too rare.  The frequent ones are kept as bitmaps of fixed size: where two
+share a bit, some rare phrases are counted as well, which changes no count.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +31,6 @@ LETTERS = ~BREAK
 LETTERS[[9, 32]] = False
 
 LONGEST = 4
-COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 
 
 def _blocks(batch: pa.RecordBatch, rolling: Rolling) -> Iterator[tuple[Block, np.ndarray, np.ndarray, np.ndarray]]:
@@ -48,7 +47,7 @@ def _blocks(batch: pa.RecordBatch, rolling: Rolling) -> Iterator[tuple[Block, np
 
 
 def _leads(word: np.ndarray, follows: np.ndarray, frequent: list[np.ndarray], longest: int) -> tuple[list, list]:
-    """For 1 to ``longest`` words: the hash of those that start at each place, and whether a window goes on so far there.
+    """For 1 to ``longest`` words: the hash of those that start at each place, and whether a phrase goes on so far there.
 
     ``frequent`` has the bitmaps of pairs, triples and so on, as far as they are known.
     """
@@ -80,8 +79,11 @@ def _frequent(texts: DataFrame, least: int, shorter: list[np.ndarray]) -> np.nda
     return bitmap_of(counted.where(F.col("n") >= least).select("gram"))
 
 
-def _windows(texts: DataFrame, least: int) -> DataFrame:
-    """Windows of up to ``LONGEST`` words: ``lang``, one column per word, and ``n``, how often it was found close by."""
+def _phrases(texts: DataFrame, least: int) -> DataFrame:
+    """Phrases of up to ``LONGEST`` words: ``lang``, ``phrase`` and ``n``, how often it was found close by.
+
+    The empty phrase stands for all words.
+    """
     bitmaps: list[np.ndarray] = []
     for _ in range(2, LONGEST):
         bitmaps.append(_frequent(texts, least, bitmaps))
@@ -93,30 +95,29 @@ def _windows(texts: DataFrame, least: int) -> DataFrame:
             for block, text, word, follows in _blocks(batch, rolling):
                 if not len(word):
                     continue
-                grams, there = _leads(word, follows, frequent.value, LONGEST)
-                # Equal windows of the block leave it once, with their number.
-                window = np.choose(np.sum(there, axis=0) - 1, grams)
-                _, first, n = np.unique(window, return_index=True, return_counts=True)
                 ends = np.concatenate([[0], np.cumsum(block.ends - block.starts)]).astype(np.int32)
                 words = pa.StringArray.from_buffers(len(word), pa.py_buffer(ends), pa.py_buffer(block.data[LETTERS[block.data]]))
-                lead = [words.take(pa.array((first + k) % len(word), mask=~there[k][first])) for k in range(LONGEST)]
-                yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(text[first])), *lead, pa.array(n)],
-                                                 ["lang", *COLUMNS, "n"])
+                texts_with_words, n = np.unique(text, return_counts=True)
+                found = [(texts_with_words, pa.array([""] * len(n)), n)]
+                for k, (gram, there) in enumerate(zip(*_leads(word, follows, frequent.value, LONGEST))):
+                    places = np.flatnonzero(there)
+                    _, first, n = np.unique(gram[places], return_index=True, return_counts=True)
+                    first = places[first]
+                    parts = [words.take(pa.array(first + i)) for i in range(k + 1)]
+                    found.append((text[first], pc.binary_join_element_wise(*parts, " "), n))
+                for of, phrase, n in found:
+                    yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(of)), phrase, pa.array(n)],
+                                                     ["lang", "phrase", "n"])
 
-    return texts.mapInArrow(find, f"lang string, {', '.join(f'{c} string' for c in COLUMNS)}, n bigint")
+    return texts.mapInArrow(find, "lang string, phrase string, n bigint")
 
 
 def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 30) -> DataFrame:
     """``lang``, ``words`` and ``n`` of all phrases of up to four words found ``least`` times; no words: all of the language."""
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    summed = (_windows(texts, least).rollup("lang", *COLUMNS)
-              .agg(F.sum("n").alias("n"), F.grouping_id().alias("summed")))
-    # A sum over windows that begin with k words counts a phrase only if none of these is padding.
-    words = F.array(*COLUMNS)
-    kept = LONGEST - F.bit_count("summed")
-    whole = (F.col("summed") < (1 << LONGEST)) & (F.size(F.array_compact(words)) == kept)
-    return (summed.where(whole & ((F.col("n") >= least) | (kept == 0)))
-            .select("lang", F.array_compact(words).alias("words"), "n"))
+    summed = _phrases(texts, least).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return (summed.where((F.col("n") >= least) | (F.col("phrase") == ""))
+            .select("lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "n"))
 
 
 def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 30,

@@ -7,7 +7,7 @@ from collections import Counter
 
 import numpy as np
 
-from orderlens.llm.collocations import collocations
+from orderlens.llm.collocations import collocations, phrase_counts
 
 rng = np.random.default_rng(3)
 WORDS = np.array(["the", "The", "of", "new", "York", "é", "San", "city", "a-b", "x", "rare", "hall"])
@@ -57,3 +57,11 @@ def test_collocations_by_brute_force(spark):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_phrases_are_counted_without_copies_of_rows(spark):
+    docs = spark.createDataFrame([("en", "a b c d e")] * 3, "lang string, text string")
+    counts = phrase_counts(docs, least=3)
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert {" ".join(r.words): r.n for r in counts.collect()} == {
+        "": 15, **{" ".join("abcde"[i:i + k]): 3 for k in range(1, 5) for i in range(6 - k)}}
