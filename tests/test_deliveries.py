@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.calibration import calibrated_scores
 from orderlens.operators.changes import apply_changes, changed_rows
-from orderlens.operators.drift import input_drift
+from orderlens.operators.drift import input_drift, running_counts
 from orderlens.plans import forecasts
 from orderlens.plans.context import order_data
 from orderlens.plans.releases import order_line_fact, publish_deliveries
@@ -93,3 +93,10 @@ def test_model_selection(spark, odd):
     test_line = forecasts.with_split(fact).where("bucket >= 80").select("order_id").distinct()
     others = fact.join(test_line, "order_id", "left_anti")
     assert sorted(forecasts.validation_frame(fact).collect()) == sorted(forecasts.validation_frame(others).collect())
+
+
+def test_running_counts_take_one_row_per_month(spark):
+    counts = spark.createDataFrame([("x", 1.0, "2017-01", 2), ("x", 1.0, "2017-02", 1), ("x", 3.0, "2017-02", 4),
+                                    ("y", 0.5, "2017-01", 7)], "input string, value double, purchase_month string, n bigint")
+    found = running_counts(counts, ["2017-01", "2017-02"]).collect()
+    assert sorted(map(tuple, found)) == [("x", 1.0, 2, 1), ("x", 3.0, 2, 5), ("y", 0.5, 7, 0)]
