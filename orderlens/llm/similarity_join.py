@@ -4,7 +4,9 @@ Sort the n-grams of two similar documents by any order that holds for all
 documents: they must share one among their first few.  Candidates come from
 the n-grams shared under a first order, and must share one under a second
 order too, before whole sets are compared.  Both orders put n-grams that are
-frequent in the corpus last, so common passages make no candidates.
+frequent in the corpus last, so common passages make no candidates.  What comes
+before the first shared n-gram is not shared, so its place in both documents
+limits how much they can have in common; most candidates end there.
 
 Documents with equal sets stand behind one representative.  In a large bucket of
 documents that share an n-gram, all are first compared with a few of them only,
@@ -57,10 +59,15 @@ class _Sets:
 
 
 def _common_grams(texts: DataFrame, width: int) -> list[np.ndarray]:
-    """Bitmaps of the n-grams found in at least so many documents as ``COMMON`` says, counted over all documents."""
+    """Bitmaps of the n-grams found in at least so many documents as ``COMMON`` says, counted over all documents.
+
+    N-grams count together when the upper halves of their hashes are equal.
+    That is rare, only touches the order, and halves what is shuffled.
+    """
     def counted(found: list[np.ndarray]) -> pa.RecordBatch:
-        gram, held = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(held)], ["gram", "held"])
+        upper = (np.concatenate([*found, np.zeros(0, np.uint64)]) >> np.uint64(32)).astype(np.uint32)
+        gram, held = np.unique(upper, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(gram.view(np.int32)), pa.array(held, pa.int32())], ["gram", "held"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, found, size = _Sets(width), [], 0
@@ -74,14 +81,14 @@ def _common_grams(texts: DataFrame, width: int) -> list[np.ndarray]:
         yield counted(found)
 
     # Most n-grams are rare, so a second count before the shuffle would only fill memory.
-    counts = (texts.select("text").mapInArrow(tally, "gram bigint, held bigint").repartition("gram")
+    counts = (texts.select("text").mapInArrow(tally, "gram int, held int").repartition("gram")
               .groupBy("gram").agg(F.sum("held").alias("held")))
-    common = saved(counts.where(F.col("held") >= COMMON[0]))
+    common = saved(counts.where(F.col("held") >= COMMON[0]).withColumn("gram", F.shiftleft(F.col("gram").cast("bigint"), 32)))
     return [bitmap_of(common.where(F.col("held") >= least).select("gram")) for least in COMMON]
 
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: set size ``n``, ``digest`` of the set, and its first n-grams under two orders."""
+    """Per document: set size ``n``, ``digest`` of the set, and its first n-grams, in order, under two orders."""
     common = texts.sparkSession.sparkContext.broadcast(_common_grams(texts, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +98,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
             keep = len(grams) - -(-percent * len(grams) // 100) + 1
             rank = sum(holds(bitmap, grams).astype(np.uint64) for bitmap in common.value)
             keys = (rank << np.uint64(57)) | (mixed(grams, order) >> np.uint64(7))
-            return np.partition(keys, keep - 1)[:keep] if len(grams) else keys
+            return np.sort(np.partition(keys, keep - 1)[:keep]) if len(grams) else keys
 
         for batch in small(batches):
             found = [*sets.of(batch["text"])]
@@ -105,14 +112,22 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                                         "first array<bigint>, second array<int>"))
 
 
-def _grams(texts: DataFrame, width: int) -> DataFrame:
+def _grams(texts: DataFrame, named: DataFrame, width: int) -> DataFrame:
+    """The n-grams of the documents whose ``id`` is in ``named``, and of a few others.
+
+    A bitmap of the ids goes to the texts, so that these stay where they are.
+    """
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap_of(named.select(F.xxhash64("id").alias("hash"))))
+
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = _Sets(width)
         for batch in small(batches):
+            batch = batch.filter(pa.array(holds(wanted.value, batch["hash"].to_numpy().view(np.uint64))))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array([x.view(np.int64) for x in sets.of(batch["text"])], pa.list_(pa.int64()))],
                 ["id", "grams"])
-    return texts.mapInArrow(make, f"id {dict(texts.dtypes)['id']}, grams array<bigint>")
+    hashed = texts.select("id", "text", F.xxhash64("id").alias("hash"))
+    return hashed.mapInArrow(make, f"id {dict(texts.dtypes)['id']}, grams array<bigint>")
 
 
 def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -126,7 +141,7 @@ def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, width: int,
                         & F.arrays_overlap("second_a", "second_b"))
                  .select("a", "b", "n_a", "n_b"))
     named = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved(_grams(texts.join(named, "id", "left_semi"), width))
+    sets = saved(_grams(texts, named, width))
     both = F.size(F.array_intersect("grams_a", "grams_b"))
     return (left.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
             .where(both * 100 >= (F.col("n_a") + F.col("n_b") - both) * percent).select("a", "b"))
@@ -151,10 +166,26 @@ def _open_buckets(buckets: DataFrame, links: DataFrame | None) -> tuple[DataFram
     return members.join(open_.select("gram"), "gram", "left_semi"), open_
 
 
+def _enough(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with ``sizes`` elements together link when they have ``shared`` in common."""
+    return shared * (100 + percent) >= sizes * percent
+
+
 def _fit(one: str, two: str, percent: int) -> Column:
-    """Whether two documents are in different components and close enough in size to link."""
-    small, large = F.least(f"{one}.n", f"{two}.n"), F.greatest(f"{one}.n", f"{two}.n")
-    return (F.col(f"{one}.component") != F.col(f"{two}.component")) & (small * 100 >= large * percent)
+    """Whether two documents are in different components and may link, if this is the first n-gram that they share."""
+    most = F.least(*[F.col(f"{x}.n") - F.col(f"{x}.place") for x in (one, two)])
+    return ((F.col(f"{one}.component") != F.col(f"{two}.component"))
+            & _enough(most, F.col(f"{one}.n") + F.col(f"{two}.n"), percent))
+
+
+def _buckets(signed: DataFrame, percent: int) -> DataFrame:
+    """Documents by each of their first n-grams (``gram``, at ``place``) where another one may link with them."""
+    placed = signed.select("id", "n", F.posexplode("first").alias("place", "gram"))
+    shared = placed.groupBy("gram").agg(F.count("*").alias("held"), F.min("n").alias("least")).where("held > 1")
+    # The smallest set that could link is the easiest to have enough in common with; sizes are in hundredths.
+    other = F.greatest(F.col("least") * 100, F.col("n") * percent)
+    return (placed.join(shared, "gram").where(_enough((F.col("n") - F.col("place")) * 100, F.col("n") * 100 + other, percent))
+            .select("gram", "id", "n", "place"))
 
 
 def _both(one: str, two: str) -> list[Column]:
@@ -172,7 +203,7 @@ def _links(buckets: DataFrame, signed: DataFrame, texts: DataFrame, width: int,
         if left <= SMALL * rows or (before and left > before / 2):
             break
         before = left
-        own = F.struct("id", "n", "component")
+        own = F.struct("id", "n", "place", "component")
         few = members.join(large.select("gram"), "gram", "left_semi").groupBy("gram").agg(F.array(*[
             choose(own, F.xxhash64(F.lit(2 * seed + i), "id")) for i in (0, 1) for choose in (F.min_by, F.max_by)]).alias("few"))
         chosen = few.select("gram", F.explode("few").alias("few")).select("gram", "few.*")
@@ -204,9 +235,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = saved(signed.where("n > 0").groupBy("digest").agg(F.min("id").alias("id")))
     alone = signed.join(classes, ["digest", "id"], "left_semi")
 
-    placed = alone.select("id", "n", F.explode("first").alias("gram"))
-    shared = placed.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1").select("gram")
-    links = _links(saved(placed.join(shared, "gram")), alone, texts, width, percent)
+    links = _links(saved(_buckets(alone, percent)), alone, texts, width, percent)
 
     joined = connected_components(links)
     named = (classes.withColumnRenamed("id", "node").join(joined, "node", "left")

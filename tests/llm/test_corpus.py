@@ -15,7 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderlens.llm import byte_bpe, queries
+from orderlens.llm import byte_bpe, queries, similarity_join
 from orderlens.llm.chat_format import LAYOUTS, format_chats, read_chats
 from orderlens.llm.components import connected_components
 from orderlens.llm.licenses import known_licenses, license_findings
@@ -135,6 +135,23 @@ def test_similarity_join(docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+def test_versions_too_far_apart_are_not_compared(spark, monkeypatch):
+    """Texts made up for the test: 300 versions of one text, each with four words of its own, and a near copy of one."""
+    texts = []
+    for i in range(300):
+        words = PROSE[0].split()
+        for place in range(i % 10 + 5, 120, 30):
+            words[place] = f"own{i}x{place}"
+        texts.append(" ".join(words))
+    texts.append(texts[7] + " tail")
+    compared, similar = [], similarity_join._similar
+    monkeypatch.setattr(similarity_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in similar_groups(docs, width=4, percent=85).collect()}
+    assert found == {i: 7 if i == 300 else i for i in range(301)}
+    assert sum(compared) < 3 * len(texts)
+
+
 def test_components_of_chains(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 101), (101, 102), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a int, b int")).collect()}
