@@ -4,19 +4,22 @@ Frequent lines are indexed by a minimal perfect hash, built in shards: it
 gives every indexed line a place of its own in an array without storing the
 lines.  The arrays hold a fingerprint, the number of documents with the line
 and the largest of them.  Hashes of lines that may be frequent travel to their
-shard and look themselves up there; only the numbers of lines to drop come
-back.  A shard whose lines are asked for very often is copied to several tasks.
+shard and look themselves up there.  Nearly all of them are to be dropped, so only
+the numbers of those that stay come back, and only texts with such lines move to
+meet them.  A shard whose lines are asked for very often is copied to several tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,46 +130,63 @@ def _shard(hash_col: str, n: int):
     return F.pmod(hash_col, F.lit(n)).cast("int")
 
 
-def _candidates(texts: DataFrame, bitmap: np.ndarray, min_chars: int) -> DataFrame:
-    """``hash``, ``owner``, ``digest`` and ``line`` (its number in the text) of lines that may be frequent."""
-    frequent = texts.sparkSession.sparkContext.broadcast(bitmap)
+def _marked(texts: pa.Array, bitmap: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number in it and hash of every line that may be frequent."""
+    long = [(i, j, h) for i, text in enumerate(texts.to_pylist())
+            for j, line in enumerate((text or "").encode().split(b"\n")) if (h := _hash(line, min_chars)) is not None]
+    text, line, hashes = (np.fromiter((x[k] for x in long), t, len(long)) for k, t in enumerate((np.int64, np.int32, np.uint64)))
+    may = holds(bitmap, hashes)
+    return text[may], line[may], hashes[may]
+
 
+def _candidates(texts: DataFrame, frequent: Broadcast, min_chars: int) -> DataFrame:
+    """``hash``, ``owner``, ``digest`` and ``line`` (its number in the text) of lines that may be frequent."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            long = [(i, j, h) for i, text in enumerate(batch["text"].to_pylist())
-                    for j, line in enumerate((text or "").encode().split(b"\n")) if (h := _hash(line, min_chars)) is not None]
-            text, line, hashes = (np.fromiter((x[k] for x in long), t, len(long))
-                                  for k, t in enumerate((np.int64, np.int32, np.uint64)))
-            may = holds(frequent.value, hashes)
-            rows = pa.array(text[may])
+            text, line, hashes = _marked(batch["text"], frequent.value, min_chars)
+            rows = pa.array(text)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[may].view(np.int64)), batch["owner"].take(rows), batch["digest"].take(rows), pa.array(line[may])],
+                [pa.array(hashes.view(np.int64)), batch["owner"].take(rows), batch["digest"].take(rows), pa.array(line)],
                 ["hash", "owner", "digest", "line"])
-    return texts.mapInArrow(find, "hash bigint, owner bigint, digest bigint, line int")
+    return texts.select("owner", "digest", "text").mapInArrow(find, "hash bigint, owner bigint, digest bigint, line int")
 
 
 def _probe(lines: pa.Table, shard: pa.Table) -> pa.Table:
-    """The lines that the arrays of the shard tell to drop."""
+    """The lines that the arrays of the shard do not tell to drop."""
     import pickle
-    if not len(lines) or not len(shard):
-        return lines.slice(0, 0).select(["owner", "digest", "line"])
-    arrays = pickle.loads(shard["arrays"][0].as_py())
-    drop = arrays.dropped(lines["hash"].to_numpy().view(np.uint64), lines["owner"].to_numpy())
-    return lines.filter(pa.array(drop)).select(["owner", "digest", "line"])
+    if len(lines) and len(shard):
+        arrays = pickle.loads(shard["arrays"][0].as_py())
+        drop = arrays.dropped(lines["hash"].to_numpy().view(np.uint64), lines["owner"].to_numpy())
+        lines = lines.filter(pa.array(~drop))
+    return lines.select(["owner", "digest", "line"])
 
 
-def shared_lines(texts: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
-    """``lines`` to drop, by number from 0, of texts (``owner``, ``digest``, ``text``) that have any."""
-    index = saved(frequent_lines(texts, min_chars, min_docs))
+def staying_lines(texts: DataFrame, index: DataFrame, frequent: Broadcast, min_chars: int) -> DataFrame:
+    """``stays``: numbers from 0 of lines that the bitmap of frequent lines holds but that stay, for texts that have any."""
     n = max(1, math.ceil(index.count() / SHARD))
     shards = saved(_shards(index, n))
-    asked = (_candidates(texts, bitmap_of(index.select("hash")), min_chars).withColumn("shard", _shard("hash", n))
-             .join(shards.select("shard", "parts"), "shard")
-             .withColumn("part", F.pmod(F.xxhash64("owner", "digest", "line"), "parts").cast("int")))
+    asked = (_candidates(texts, frequent, min_chars).withColumn("shard", _shard("hash", n))
+             .join(shards.select("shard", "parts"), "shard", "left")
+             .withColumn("part", F.pmod(F.xxhash64("owner", "digest", "line"), F.coalesce("parts", F.lit(1))).cast("int")))
     copies = shards.select("shard", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)).alias("part"), "arrays")
-    dropped = (asked.select("shard", "part", "hash", "owner", "digest", "line").groupBy("shard", "part")
-               .cogroup(copies.groupBy("shard", "part")).applyInArrow(_probe, "owner bigint, digest bigint, line int"))
-    return dropped.groupBy("owner", "digest").agg(F.collect_set("line").alias("lines"))
+    stays = (asked.select("shard", "part", "hash", "owner", "digest", "line").groupBy("shard", "part")
+             .cogroup(copies.groupBy("shard", "part")).applyInArrow(_probe, "owner bigint, digest bigint, line int"))
+    return stays.groupBy("owner", "digest").agg(F.collect_set("line").alias("stays"))
+
+
+def _with_stays(texts: DataFrame, stays: DataFrame) -> DataFrame:
+    """The texts with their ``stays``; those that have none, as a bitmap tells, are not joined."""
+    some = texts.sparkSession.sparkContext.broadcast(bitmap_of(stays.select(F.xxhash64("owner", "digest").alias("hash"))))
+    hashed = texts.withColumn("hash", F.xxhash64("owner", "digest"))
+
+    def part(joined: bool) -> DataFrame:
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(holds(some.value, batch["hash"].to_numpy().view(np.uint64)) == joined))
+        return hashed.mapInArrow(pick, hashed.schema)
+
+    alone = part(False).withColumn("stays", F.lit(None).cast("array<int>"))
+    return part(True).join(stays, ["owner", "digest"], "left").select(alone.columns).union(alone)
 
 
 def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20,
@@ -184,24 +204,26 @@ def without_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     owner = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
     texts = docs.select(owner.alias("owner"), F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"),
                         F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"))
-    drops = saved(shared_lines(texts.drop("row"), min_chars, min_docs))
-    marked = texts.join(drops, ["owner", "digest"], "left").select("row", "text", "lines")
+    index = saved(frequent_lines(texts, min_chars, min_docs))
+    frequent = docs.sparkSession.sparkContext.broadcast(bitmap_of(index.select("hash")))
+    stays = saved(staying_lines(texts, index, frequent, min_chars))
+    marked = _with_stays(texts, stays).select(
+        "row", "text", "stays", (F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) + 1).cast("bigint").alias("n_lines"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small(batches):
-            kept = []
-            for text, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist(), strict=True):
-                if lines:
-                    gone = set(lines)
-                    text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-                kept.append(text)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(kept, batch["text"].type), batch["n_lines"], batch["n_dropped"]],
+            texts, stays, gone = batch["text"].to_pylist(), batch["stays"].to_pylist(), defaultdict(set)
+            for i, line in zip(*(x.tolist() for x in _marked(batch["text"], frequent.value, min_chars)[:2]), strict=True):
+                if line not in (stays[i] or ()):
+                    gone[i].add(line)
+            for i, lines in gone.items():
+                texts[i] = "\n".join(x for j, x in enumerate(texts[i].split("\n")) if j not in lines)
+            dropped = pa.array([len(gone.get(i, ())) for i in range(len(texts))], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, batch["text"].type), batch["n_lines"], dropped],
                                              ["row", "text", "n_lines", "n_dropped"])
 
-    numbers = {"n_lines": F.coalesce(F.regexp_count("text", F.lit("\n")), F.lit(0)) + 1,
-               "n_dropped": F.greatest(F.coalesce(F.size("lines"), F.lit(0)), F.lit(0))}
-    counted = marked.select("row", "text", "lines", *[x.cast("bigint").alias(c) for c, x in numbers.items()])
-    done = counted.mapInArrow(cut, counted.drop("lines").schema)
+    numbers = ["n_lines", "n_dropped"]
+    done = marked.mapInArrow(cut, marked.drop("stays").withColumn("n_dropped", F.lit(0).cast("bigint")).schema)
     names = [c for c in docs.columns if not (counts and c in numbers)]
     return done.select(*[F.col("text").alias(c) if c == text_col else F.col("row").getField(c).alias(c) for c in names],
                        *(numbers if counts else []))

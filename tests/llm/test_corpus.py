@@ -135,6 +135,20 @@ def test_similarity_join(docs, no_docs):
     assert similar_groups(no_docs).count() == 0
 
 
+def test_texts_without_exceptions_are_not_shuffled(spark):
+    """Two hundred texts made up for the test, each with one line of its own and one that all share."""
+    docs = spark.createDataFrame([(i, f"{LINE}\nThis line is number {i} of the test.") for i in range(200)], "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        done = without_shared_lines(docs)
+        assert [r.doc_id for r in done.collect() if LINE in r.text] == [199]
+        moved = re.findall(r"rowCount=([\d.E+]+)", spark._jvm.PythonSQLUtils.explainString(done._jdf.queryExecution(), "formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert moved and max(map(float, moved)) < 20
+
+
 def test_versions_too_far_apart_are_not_compared(spark, monkeypatch):
     """Texts made up for the test: 300 versions of one text, each with four words of its own, and a near copy of one."""
     texts = []
