@@ -199,8 +199,8 @@ def _links(buckets: DataFrame, signed: DataFrame, texts: DataFrame, width: int,
     for seed in count():
         large = open_.where(F.col("held") > SMALL)
         left = large.agg(F.sum(F.col("outside").cast("double") * F.col("held"))).first()[0] or 0
-        # Comparing all that is left costs no more than a few times the buckets, or comparing with a few does not help.
-        if left <= SMALL * rows or (before and left > before / 2):
+        # Comparing all that is left costs no more than the buckets have rows, or comparing with a few does not help.
+        if left <= rows or (before and left > before * 3 / 4):
             break
         before = left
         own = F.struct("id", "n", "place", "component")

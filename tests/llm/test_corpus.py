@@ -166,6 +166,19 @@ def test_versions_too_far_apart_are_not_compared(spark, monkeypatch):
     assert sum(compared) < 3 * len(texts)
 
 
+def test_a_large_group_is_joined_by_few_comparisons_among_many_small_ones(spark, monkeypatch):
+    """Texts made up for the test: 40 near copies of one text, and two of each of 300 others."""
+    own = np.random.default_rng(11)
+    pairs = [" ".join(f"w{x}" for x in own.integers(0, 10**6, 60)) for _ in range(300)]
+    texts = [f"{PROSE[0]} own{i}" for i in range(40)] + [f"{x} {tail}" for x in pairs for tail in ("one", "two")]
+    compared, similar = [], similarity_join._similar
+    monkeypatch.setattr(similarity_join, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in similar_groups(docs, width=4, percent=85).collect()}
+    assert found == {i: 0 if i < 40 else i - i % 2 for i in range(len(texts))}
+    assert sum(compared) < len(texts)
+
+
 def test_components_of_chains(spark):
     links = [(i + 1, i) for i in range(40)] + [(100, 101), (101, 102), (7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a int, b int")).collect()}
