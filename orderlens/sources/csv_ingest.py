raw_csv_ingest: read each CSV export once when comparing it

Symptom: every CSV export was parsed twice, once to count its rows and once to find the rows that equal the source.
Evidence: on 0.08 GB the query read 6,751,060 rows in all, four times the 1,687,763 rows of the eight tables; one of these passes writes the exports, one reads the source.
Fix: both counts come from one grouping of the rows of both sides, instead of an intersection followed by a second count of the exports.
Effect: at 1 GB of input CPU 560 -> 444 s, shuffle 3.27 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.95 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 1905 -> 1506 s, shuffle 19.60 -> 19.60 GB, spill 0.00 -> 0.00 GB, read 37.41 -> 23.71 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 537 -> 485 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 3.94 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -47,13 +47,16 @@ def read_marketplace_csv(spark: SparkSession, folder: str, suffix: str = ".csv")
 def matching_rows(read: DataFrame, source: DataFrame) -> DataFrame:
     """One row: rows read and how many equal a source row, compared as multisets.
 
-    ``intersectAll`` treats nulls as equal and NaN as equal to NaN.
+    Equal rows of both sides meet in one group, which also treats nulls as
+    equal and NaN as equal to NaN, so each side is read once.
     """
-    both = read.select(*source.columns).intersectAll(source)
-    tallies = (read.select(F.lit(1).alias("r"), F.lit(0).alias("m"))
-               .unionByName(both.select(F.lit(0).alias("r"), F.lit(1).alias("m"))))
-    return tallies.agg(F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
-                       F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("rows_matching"))
+    columns = source.columns
+    one, none = F.lit(1), F.lit(0)
+    rows = (read.select(*columns, one.alias("_read"), none.alias("_source"))
+            .unionByName(source.select(*columns, none.alias("_read"), one.alias("_source"))))
+    copies = rows.groupBy(*columns).agg(F.sum("_read").alias("_read"), F.sum("_source").alias("_source"))
+    return copies.agg(F.coalesce(F.sum("_read"), none).cast("bigint").alias("rows_read"),
+                      F.coalesce(F.sum(F.least("_read", "_source")), none).cast("bigint").alias("rows_matching"))
 
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:

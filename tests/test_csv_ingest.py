@@ -7,7 +7,7 @@ import math
 import os
 import tempfile
 
-from orderlens.sources.csv_ingest import read_csv_table
+from orderlens.sources.csv_ingest import matching_rows, read_csv_table
 
 
 def write(folder, name, text, bom=False):
@@ -56,3 +56,18 @@ def test_items_bound_by_header_name_with_extra_columns(spark):
         ("o1", 1, 10.5, 2.25)
     assert math.isnan(rows["p2"].price)
     assert rows["p3"].price is None and rows["p3"].freight_value is None
+
+
+def test_matching_rows_counts_copies_nulls_and_nan_and_reads_the_export_once(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    header = "order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
+    path = write(folder, "payments.csv", header + "o1,1,voucher,1,NaN\n" * 3 + "o2,1,,1,\n" + "o3,1,boleto,1,2.5\n")
+    read = read_csv_table(spark, path, "shop_payments")
+    source = spark.createDataFrame(
+        [("o1", 1, "voucher", 1, math.nan)] * 2 + [("o2", 1, None, 1, None)] * 2 + [("o3", 1, "boleto", 1, 2.75)],
+        read.schema)
+    counts = matching_rows(read, source)
+    assert [tuple(r) for r in counts.collect()] == [(5, 3)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("] csv") == 1
+    assert [tuple(r) for r in matching_rows(read.where("false"), source).collect()] == [(0, 0)]
+    assert [tuple(r) for r in matching_rows(read.where("false"), source.where("false")).collect()] == [(0, 0)]
